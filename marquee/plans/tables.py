@@ -90,12 +90,16 @@ def albums(crawl: DataFrame, aliases: DataFrame) -> DataFrame:
 TAG_PRODUCTS = ["bilibili", "acfun"]
 
 
-def music_videos(crawl: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Music videos of eight sites; bilibili and acfun rows are attributed by their tags."""
-    rows = conformed(crawl, specs.MUSIC_VIDEOS)
+def music_videos(crawl: DataFrame, aliases: DataFrame, keep_input: bool = False) -> DataFrame:
+    """Music videos of eight sites; bilibili and acfun rows are attributed by their tags.
+
+    ``keep_input`` adds ``input_artist_name``, the cleaned name as crawled, before resolution.
+    """
+    rows = conformed(crawl, specs.MUSIC_VIDEOS).withColumn("input_artist_name", F.col("artist_name"))
     tags = F.when(F.col("product").isin(TAG_PRODUCTS), F.col("style_classify"))
     out = attribute_by_tags(rows, alias_index(aliases), tags)
-    return _order(out, specs.MUSIC_VIDEOS, resolved=True)
+    ordered = _order(out, specs.MUSIC_VIDEOS, resolved=True)
+    return ordered.withColumn("input_artist_name", out["input_artist_name"]) if keep_input else ordered
 
 
 def movies(crawl: DataFrame) -> DataFrame:
