@@ -99,14 +99,16 @@ def contained_alias_winners(tags: DataFrame, index: DataFrame, col: str = "tags"
     )
 
 
-def attribute_by_tags(df: DataFrame, index: DataFrame, tags: Column, col: str = "artist_name") -> DataFrame:
-    """Resolve artists, attributing rows whose ``tags`` is not null by the aliases the tags contain.
-
-    Tag rows take the canonical name of the longest alias their lower-cased tags contain (or keep
-    their name) and get flag and note from an exact lookup of that name, with no further rename.
-    Other rows resolve as in ``resolve_artists``. One row out per row in.
+def attribute_by_tags(df: DataFrame, index: DataFrame, tags: Column, by_tags: Column,
+                      col: str = "artist_name") -> DataFrame:
+    """Resolve artists; rows where ``by_tags`` holds are attributed by the aliases in ``tags``.
+
+    Such a row takes the canonical name of the longest alias its lower-cased tags contain (or keeps
+    its name when none is contained or the tags are null) and gets flag and note from an exact
+    lookup of that name, with no further rename. Other rows resolve as in ``resolve_artists``.
+    One row out per row in.
     """
-    tagged = df.withColumn("_tags", F.lower(tags))
+    tagged = df.withColumns({"_tags": F.when(by_tags, F.lower(tags)), "_by_tags": by_tags})
     winners = contained_alias_winners(tagged, index, "_tags")
     out = tagged.join(winners, "_tags", "left")
     name = F.coalesce(F.col("tag_artist"), F.col(col))
@@ -115,14 +117,13 @@ def attribute_by_tags(df: DataFrame, index: DataFrame, tags: Column, col: str =
     )
     out = out.withColumn("_name", name).join(idx, F.lower(F.col("_name")) == F.col("_alias"), "left")
     hit = F.col("_alias").isNotNull()
-    by_tags = F.col("_tags").isNotNull()
     return out.withColumns(
         {
-            col: F.when(by_tags | ~hit, F.col("_name")).otherwise(F.col("_canon")),
+            col: F.when(F.col("_by_tags") | ~hit, F.col("_name")).otherwise(F.col("_canon")),
             "isdisplay": F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("int"),
             "artist_note": F.when(hit, F.col("_note")),
         }
-    ).drop("_alias", "_canon", "_note", "_tags", "tag_artist", "_name")
+    ).drop("_alias", "_canon", "_note", "_tags", "_by_tags", "tag_artist", "_name")
 
 
 def exact_alias_map(aliases: DataFrame) -> DataFrame:

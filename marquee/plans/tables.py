@@ -30,8 +30,16 @@ def folder_lines(crawl: DataFrame, folder: str) -> DataFrame:
     return crawl.where(F.col("folder") == folder)
 
 
+def is_parsed(crawl: DataFrame) -> bool:
+    """True for the output of ``parse_crawl`` (shared by several jobs), false for raw lines."""
+    return "status" in crawl.columns
+
+
 def parse_for(crawl: DataFrame, spec: TableSpec, keep_line: bool = False) -> DataFrame:
-    """Parse a table's folder, keeping only the keys its rules read."""
+    """Parse a table's folder, keeping only the keys its rules read. An already parsed crawl (one
+    parse shared by every job of a run) is only narrowed to the folder."""
+    if is_parsed(crawl):
+        return folder_lines(crawl, spec.folder)
     return parse_crawl(folder_lines(crawl, spec.folder), spec.keys, keep_line=keep_line)
 
 
@@ -44,9 +52,9 @@ def kept_records(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     return parsed.where(F.col("status") == OK)
 
 
-def conformed(crawl_or_parsed: DataFrame, spec: TableSpec, parsed: bool = False) -> DataFrame:
+def conformed(crawl: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows of one crawl table before artist resolution: ``line_id``, the columns, product, dt."""
-    p = crawl_or_parsed if parsed else parse_for(crawl_or_parsed, spec)
+    p = parse_for(crawl, spec)
     routed = route_sites(kept_records(p, spec), spec.routes, spec.fixed_product)
     return conform_sites(routed, spec, extra=["line_id"])
 
@@ -96,8 +104,8 @@ def music_videos(crawl: DataFrame, aliases: DataFrame, keep_input: bool = False)
     ``keep_input`` adds ``input_artist_name``, the cleaned name as crawled, before resolution.
     """
     rows = conformed(crawl, specs.MUSIC_VIDEOS).withColumn("input_artist_name", F.col("artist_name"))
-    tags = F.when(F.col("product").isin(TAG_PRODUCTS), F.col("style_classify"))
-    out = attribute_by_tags(rows, alias_index(aliases), tags)
+    by_tags = F.col("product").isin(TAG_PRODUCTS)
+    out = attribute_by_tags(rows, alias_index(aliases), F.col("style_classify"), by_tags)
     ordered = _order(out, specs.MUSIC_VIDEOS, resolved=True)
     return ordered.withColumn("input_artist_name", out["input_artist_name"]) if keep_input else ordered
 
@@ -134,7 +142,13 @@ EPISODE_KEYS = ["dt", "site_name", "show_name", "host", "guest"]
 
 def best_episodes(crawl: DataFrame, run_date: str | None = None) -> DataFrame:
     """The most complete episode record per (dt, site, show name, host, guest)."""
-    rows = episodes(crawl, run_date).drop("line_id")
+    return best_episodes_of(episodes(crawl, run_date))
+
+
+def best_episodes_of(episode_rows: DataFrame) -> DataFrame:
+    """Reduce episode rows to the highest-scoring one per key (score: comments + favourites +
+    down-votes, null as 0); ties go to the smallest row on the other columns."""
+    rows = episode_rows.drop("line_id")
     best = keep_most_complete(rows, EPISODE_KEYS, ["comment_counts", "fav_counts", "step_counts"])
     return _order(best, specs.EPISODES, with_line=False)
 
@@ -164,9 +178,14 @@ def social_accounts(crawl: DataFrame, forum_aliases: DataFrame) -> DataFrame:
     return _order(resolved.unionByName(weibo), specs.SOCIAL, resolved=True)
 
 
-def popularity_index(crawl: DataFrame) -> DataFrame:
-    """One index series per record: points aligned by position, stamped with the previous month."""
-    parsed = parse_crawl(folder_lines(crawl, "index_mark"), specs.INDEX_KEYS)
+def popularity_index(crawl: DataFrame, with_fetch: bool = False) -> DataFrame:
+    """One index series per record: points aligned by position, stamped with the previous month.
+
+    ``with_fetch`` adds the line's ``fetched_at``, which the current-record merge orders by.
+    """
+    parsed = folder_lines(crawl, "index_mark")
+    if not is_parsed(crawl):
+        parsed = parse_crawl(parsed, specs.INDEX_KEYS)
     kept = parsed.where((F.col("status") != BAD_JSON) & any_present(specs.INDEX_KEYS))
     pc = scrub_text(F.col("pc_zhishu"))
     mobile = scrub_text(F.col("mobile_zhishu"))
@@ -187,6 +206,7 @@ def popularity_index(crawl: DataFrame) -> DataFrame:
         none.alias("ctime"),
         previous_month_stamp(F.col("dt")).alias("utime"),
         F.col("dt").alias("event_day"),
+        *(["fetched_at"] if with_fetch else []),
     )
 
 
@@ -196,3 +216,16 @@ def index_points(index_rows: DataFrame) -> DataFrame:
         "line_id", "site_id", F.col("artist_title").alias("artist"), "event_day",
         F.inline("zhishu_time"),
     )
+
+
+# Site names of a per-site music report and the product folder each is routed to.
+REPORT_ROUTES = {"qq_music": "qq", "wangyiyun_music": "wangyi", "douban_music": "douban", "xiami_music": "xiami"}
+
+
+def route_report(report: DataFrame) -> DataFrame:
+    """Keep report rows of the four music sites and set ``product`` from the site name."""
+    rows = report.drop("product") if "product" in report.columns else report
+    lookup = F.create_map(*[F.lit(x) for kv in REPORT_ROUTES.items() for x in kv])
+    return rows.where(F.col("site_name").isin(list(REPORT_ROUTES))).withColumn(
+        "product", F.try_element_at(lookup, F.col("site_name"))
+    )

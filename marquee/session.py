@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "marquee", partitions: int = 8) -> SparkSession:
-    """A session tuned for these jobs: adaptive execution, skew splitting, UTC, no web UI."""
+def build_session(master: str = "local[*]", app: str = "marquee", partitions: int = 8,
+                  checkpoints: str | None = None) -> SparkSession:
+    """A session tuned for these jobs: adaptive execution, skew splitting, UTC, no web UI.
+
+    ``checkpoints`` names the shared folder for checkpoints and a run's own tables.
+    """
+    builder = SparkSession.builder
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -19,31 +27,38 @@ def build_session(master: str = "local[*]", app: str = "marquee", partitions: in
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+_LOCAL_CHECKPOINTS: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also set as the checkpoint folder.
 
-    On a cluster the setting must point at shared storage; it is only filled in here when it is
-    unset, which happens in local runs and tests.
+    On a cluster the setting must point at shared storage. Only when it is unset, as in local runs
+    and tests, a fresh local folder stands in for it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="marquee-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        key = id(sc._jsc)
+        if key not in _LOCAL_CHECKPOINTS:
+            _LOCAL_CHECKPOINTS[key] = tempfile.mkdtemp(prefix="marquee-ckpt-")
+        base = _LOCAL_CHECKPOINTS[key]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's own intermediate tables."""
+    """A fresh, not yet existing folder under the shared checkpoint folder for a run's own tables."""
     base = checkpoint_dir(spark)
-    path = os.path.join(base, "scratch", name)
-    return path
+    return f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

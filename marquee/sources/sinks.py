@@ -77,3 +77,16 @@ def add_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None
     """Register one partition by its values; an existing one is left as it is."""
     inner = ", ".join(f"`{k}`='{v}'" for k, v in spec.items())
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({inner})")
+
+
+def listed_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """The partitions the catalog lists for ``table`` (``dt``, ``product``) with their row counts."""
+    listed = spark.sql(f"SHOW PARTITIONS {table}")
+    parts = listed.select(
+        F.regexp_extract("partition", r"dt=([^/]*)", 1).alias("dt"),
+        F.regexp_extract("partition", r"product=([^/]*)", 1).alias("product"),
+    )
+    counts = spark.table(table).groupBy("dt", "product").agg(F.count(F.lit(1)).alias("rows"))
+    return parts.join(counts, ["dt", "product"], "left").select(
+        "dt", "product", F.coalesce(F.col("rows"), F.lit(0)).alias("rows")
+    )
