@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import split_list
+from marquee.functions.text import let
 
 POINT_TYPE = "array<struct<day:string,pc:string,mobile:string,total:string>>"
 
@@ -20,22 +21,33 @@ def _slot(arr: Column, i: Column) -> Column:
 
 
 def align_series(pc: Column, mobile: Column, total: Column) -> Column:
-    """Build the ``(day, pc, mobile, total)`` points; no PC list gives an empty array."""
-    pcs = F.coalesce(split_list(pc), F.array().cast("array<string>"))
-    mob = F.coalesce(split_list(mobile), F.array().cast("array<string>"))
-    tot = F.coalesce(split_list(total), F.array().cast("array<string>"))
-    # Even slots 0, 2, 4, … below the last full pair hold the days.
-    starts = F.filter(F.transform(pcs, lambda _, i: i), lambda i: (i % 2 == 0) & (i + 1 < F.size(pcs)))
-    points = F.transform(
-        starts,
-        lambda i: F.struct(
-            _slot(pcs, i).alias("day"),
-            _slot(pcs, i + 1).alias("pc"),
-            _slot(mob, i + 1).alias("mobile"),
-            _slot(tot, i + 1).alias("total"),
-        ),
+    """Build the ``(day, pc, mobile, total)`` points; no PC list gives an empty array.
+
+    The three lists are split once and bound with ``let``, so each point reads its slots from
+    the split arrays instead of re-scrubbing and re-splitting the lists per point.
+    """
+    empty = F.array().cast("array<string>")
+    lists = F.struct(
+        F.coalesce(split_list(pc), empty).alias("p"),
+        F.coalesce(split_list(mobile), empty).alias("m"),
+        F.coalesce(split_list(total), empty).alias("t"),
     )
-    return points.cast(POINT_TYPE)
+
+    def build(s: Column) -> Column:
+        pcs, mob, tot = s["p"], s["m"], s["t"]
+        # Even slots 0, 2, 4, … below the last full pair hold the days.
+        starts = F.filter(F.transform(pcs, lambda _, i: i), lambda i: (i % 2 == 0) & (i + 1 < F.size(pcs)))
+        return F.transform(
+            starts,
+            lambda i: F.struct(
+                _slot(pcs, i).alias("day"),
+                _slot(pcs, i + 1).alias("pc"),
+                _slot(mob, i + 1).alias("mobile"),
+                _slot(tot, i + 1).alias("total"),
+            ),
+        )
+
+    return let(lists, build).cast(POINT_TYPE)
 
 
 def render_series(points: Column) -> Column:

@@ -35,15 +35,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Returns ``node, component``.
     """
     checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    # Both directions of every edge from one generator, not a union of two scans.
+    pair = F.explode(F.array(
+        F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
+        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
+    ))
+    links = (edges.select(pair.alias("e")).select("e.src", "e.dst")
+             .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     while True:
-        # Smallest label among the node and its neighbours.
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        # Smallest label offered by the neighbours, combined in each task before the shuffle.
+        offered = links.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.min("label").alias("offer"))
+        spread = labels.join(offered, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         # Jump: take the label of the node named by the label, when smaller.
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = spread.join(parent, "label", "left").select(

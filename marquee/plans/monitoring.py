@@ -40,7 +40,9 @@ def person_values(parsed: DataFrame) -> DataFrame:
     of list fields, scrubbed by the name rule and lower-cased, blanks dropped."""
     cols = parsed.columns
     singles = [F.array(scrub_name(F.col(k))) for k in PERSON_KEYS if k in cols]
-    lists = [F.split(scrub_name(F.col(k)), ",") for k in PERSON_LIST_KEYS if k in cols]
+    # A missing list must be an empty array, not null: flatten of an array holding null is null.
+    lists = [F.coalesce(F.split(scrub_name(F.col(k)), ","), F.array().cast("array<string>"))
+             for k in PERSON_LIST_KEYS if k in cols]
     every = F.flatten(F.array(*singles, *lists))
     names = parsed.select(F.explode(every).alias("raw"))
     clean = F.lower(java_trim(F.col("raw")))

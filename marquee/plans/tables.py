@@ -73,11 +73,12 @@ def _resolved(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return out
 
 
-def _order(df: DataFrame, spec: TableSpec, with_line: bool = True, resolved: bool = False) -> DataFrame:
+def _order(df: DataFrame, spec: TableSpec, with_line: bool = True, resolved: bool = False,
+           extra: tuple[str, ...] = ()) -> DataFrame:
     cols = (["line_id"] if with_line else []) + [c for c, _, _ in spec.columns]
     if resolved:
         cols += ["isdisplay", "artist_note"]
-    return df.select(*cols, "product", "dt")
+    return df.select(*cols, "product", "dt", *extra)
 
 
 def songs(crawl: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -106,8 +107,7 @@ def music_videos(crawl: DataFrame, aliases: DataFrame, keep_input: bool = False)
     rows = conformed(crawl, specs.MUSIC_VIDEOS).withColumn("input_artist_name", F.col("artist_name"))
     by_tags = F.col("product").isin(TAG_PRODUCTS)
     out = attribute_by_tags(rows, alias_index(aliases), F.col("style_classify"), by_tags)
-    ordered = _order(out, specs.MUSIC_VIDEOS, resolved=True)
-    return ordered.withColumn("input_artist_name", out["input_artist_name"]) if keep_input else ordered
+    return _order(out, specs.MUSIC_VIDEOS, resolved=True, extra=("input_artist_name",) if keep_input else ())
 
 
 def movies(crawl: DataFrame) -> DataFrame:
