@@ -452,3 +452,53 @@ def crawl_month_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def popularity_forecast(spark: SparkSession, tables: str, horizon: int = 14) -> DataFrame:
     return index_reports.popularity_forecast(_daily(spark, tables), horizon)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _crawl_files(tables: str) -> str:
+    return f"{tables.rstrip('/')}/crawl_lines*.parquet"
+
+
+def streaming_crawl_intake(spark: SparkSession, tables: str, restarts: int = 1) -> DataFrame:
+    """Crawl intake run as a stream, restarted ``restarts`` times, read back from its sink."""
+    from marquee.streaming.intake import INTAKE_COLUMNS, intake_queries
+    from marquee.streaming.source import crawl_stream
+
+    root = scratch_path(spark, "stream_intake")
+    for _ in range(1 + restarts):
+        intake_queries(crawl_stream(spark, _crawl_files(tables), 1), f"{root}/intake", f"{root}/quarantine",
+                       f"{root}/checkpoints")
+    return sinks.read_partitioned(spark, f"{root}/intake").select(*INTAKE_COLUMNS)
+
+
+def streaming_song_ingest(spark: SparkSession, tables: str, restarts: int = 1) -> DataFrame:
+    """The songs table fed by a stream of gequ lines, restarted ``restarts`` times, read back."""
+    from marquee.streaming.songs import song_ingest_queries
+    from marquee.streaming.source import crawl_stream
+
+    root = scratch_path(spark, "stream_songs")
+    aliases = artist_alias(spark, tables)
+    for _ in range(1 + restarts):
+        lines = crawl_stream(spark, _crawl_files(tables), 1).where(F.col("folder") == "gequ")
+        song_ingest_queries(lines, aliases, f"{root}/songs", f"{root}/quarantine", f"{root}/checkpoints")
+    return sinks.read_partitioned(spark, f"{root}/songs").select(
+        "line_id", "site_name", "artist_name", "play_counts", "isdisplay", "product", "dt"
+    )
+
+
+def streaming_best_episodes(spark: SparkSession, tables: str, restarts: int = 1) -> DataFrame:
+    """Best episode per key kept by a stateful stream of media_sp lines, restarted, read back."""
+    from marquee.streaming.episodes import best_episode_query, read_best_episodes
+    from marquee.streaming.source import crawl_stream
+
+    root = scratch_path(spark, "stream_episodes")
+    for _ in range(1 + restarts):
+        lines = crawl_stream(spark, _crawl_files(tables), 1).where(F.col("folder") == "media_sp")
+        best_episode_query(lines, f"{root}/table", f"{root}/checkpoint")
+    schema = jobs.best_episodes(crawl(spark, tables).limit(0)).schema
+    return read_best_episodes(spark, f"{root}/table", schema).select(
+        "site_name", "show_name", "host", "guest", "sp_plays", "comment_counts", "fav_counts", "step_counts",
+        "product", "dt",
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -21,7 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 def finished_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write completed."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     out = []
