@@ -28,7 +28,7 @@ from marquee.sources.crawl import parse_crawl
 from marquee.sources.delimited import export_delimited as write_delimited
 from marquee.sources.delimited import read_delimited
 from marquee.sources.jdbc import snapshot_rows
-from marquee.sources.tables import load_table
+from marquee.sources.tables import load_table, spread_for_parallelism
 
 CRAWL_COLUMNS = ["line_id", "folder", "dt", "fetched_at", "line"]
 LEGACY_TABLES = ["legacy_series", "legacy_movies", "legacy_shows", "legacy_concerts"]
@@ -37,7 +37,7 @@ RUN_MONTH = "20170301"
 
 
 def crawl(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, "crawl_lines").select(*CRAWL_COLUMNS)
+    return spread_for_parallelism(load_table(spark, tables, "crawl_lines").select(*CRAWL_COLUMNS))
 
 
 def artist_alias(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,8 +218,13 @@ def top_songs_per_artist(spark: SparkSession, tables: str) -> DataFrame:
     return reports.top_songs_per_artist(songs(spark, tables))
 
 
+def _shared_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The artist alias index built once and kept for the several tables one report resolves."""
+    return jobs.alias_index(artist_alias(spark, tables)).persist()
+
+
 def _artist_tables(spark: SparkSession, tables: str) -> list[DataFrame]:
-    lines, aliases = crawl(spark, tables), artist_alias(spark, tables)
+    lines, aliases = crawl(spark, tables), _shared_index(spark, tables)
     return [jobs.songs(lines, aliases), jobs.artist_profiles(lines, aliases), jobs.albums(lines, aliases),
             jobs.music_videos(lines, aliases)]
 
@@ -229,11 +234,11 @@ def unmatched_artist_names(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def artist_overview(spark: SparkSession, tables: str) -> DataFrame:
-    lines, aliases = crawl(spark, tables), artist_alias(spark, tables)
+    lines, aliases = crawl(spark, tables), _shared_index(spark, tables)
     return reports.artist_overview(
         jobs.songs(lines, aliases), jobs.albums(lines, aliases), jobs.music_videos(lines, aliases),
         jobs.social_accounts(lines, forum_alias(spark, tables)), jobs.popularity_index(lines),
-        build_alias_index(aliases),
+        aliases,
     )
 
 
@@ -502,3 +507,27 @@ def streaming_best_episodes(spark: SparkSession, tables: str, restarts: int = 1)
         "site_name", "show_name", "host", "guest", "sp_plays", "comment_counts", "fav_counts", "step_counts",
         "product", "dt",
     )
+
+
+# ------------------------------------------------------------------ curation
+
+
+def unmatched_name_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """Unmatched crawled artist names with the listed artist each most likely means."""
+    from marquee.plans.curation import unmatched_name_suggestions as suggest
+
+    index = _shared_index(spark, tables)
+    lines = crawl(spark, tables)
+    artist_tables = [jobs.songs(lines, index), jobs.artist_profiles(lines, index), jobs.albums(lines, index),
+                     jobs.music_videos(lines, index)]
+    unmatched = reports.unmatched_artist_names(*artist_tables).select("name_key", "rows")
+    return suggest(unmatched, index)
+
+
+def style_tag_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Listed artists clustered by the dominant style tag of their songs and videos."""
+    from marquee.plans.curation import style_tag_clusters as clusters
+
+    index = _shared_index(spark, tables)
+    lines = crawl(spark, tables)
+    return clusters(jobs.songs(lines, index), jobs.music_videos(lines, index))

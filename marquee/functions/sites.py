@@ -28,3 +28,15 @@ def route(c: Column, routes: dict[str, str]) -> Column:
     """The product folder of a site name, or null for a site the table does not take."""
     lookup = F.create_map(*[F.lit(x) for kv in routes.items() for x in kv])
     return F.try_element_at(lookup, c)
+
+
+def _site_label_select(table: str) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SITE_ID_LABELS.items())
+    return (f"SELECT '{table}' AS source_table, id, site_id, CASE site_id {cases} ELSE site_id END AS site_label "
+            f"FROM {table}")
+
+
+# DuckDB statement of what the site-id decoding returns over the four database copies.
+SITE_ID_LABELS_SQL = "\nUNION ALL\n".join(
+    _site_label_select(t) for t in ("legacy_series", "legacy_movies", "legacy_shows", "legacy_concerts")
+)

@@ -146,3 +146,37 @@ def recanonicalize(df: DataFrame, exact_map: DataFrame, col: str = "artist_name"
         .withColumn(col, F.coalesce(F.col("_canon"), F.col(col)))
         .drop("_entry", "_canon")
     )
+
+
+# DuckDB statement of the alias expansion shared by the alias index and the conflict report:
+# trimmed, non-blank, non-'null' entries, the first one canonical, aliases lower-cased.
+_ALIAS_ENTRIES_SQL = """
+WITH raw AS (
+    SELECT id, remark, unnest(string_split(artistname, ',')) AS entry_raw,
+           generate_subscripts(string_split(artistname, ','), 1) AS pos
+    FROM artist_alias
+    WHERE artistname IS NOT NULL
+), usable AS (
+    SELECT id, remark, pos, trim(entry_raw) AS entry FROM raw
+    WHERE trim(entry_raw) <> '' AND lower(trim(entry_raw)) <> 'null'
+), canon AS (
+    SELECT id, arg_min(entry, pos) AS canonical FROM usable GROUP BY id
+), keyed AS (
+    SELECT lower(u.entry) AS alias, c.canonical, u.remark, u.id FROM usable u JOIN canon c USING (id)
+)
+"""
+
+# DuckDB statement of what the alias index returns: one row per alias, the highest id wins.
+ALIAS_INDEX_SQL = _ALIAS_ENTRIES_SQL + """
+SELECT alias, w.canonical AS canonical, w.remark AS artist_note, w.id AS id
+FROM (SELECT alias, arg_max({'canonical': canonical, 'remark': remark, 'id': id}, id) AS w
+      FROM keyed GROUP BY alias)
+"""
+
+# DuckDB statement of what the alias conflict report returns.
+ALIAS_CONFLICTS_SQL = _ALIAS_ENTRIES_SQL + """
+SELECT alias, count(DISTINCT canonical) AS claimants, arg_max(canonical, id) AS winner, max(id) AS winner_id
+FROM keyed
+GROUP BY alias
+HAVING count(DISTINCT canonical) >= 2
+"""

@@ -107,3 +107,23 @@ def late_line_audit(crawl: DataFrame) -> DataFrame:
         F.count(F.when(F.col("fetched_at") >= nxt, 1)).alias("after"),
         F.count(F.when(F.col("fetched_at").isNull(), 1)).alias("unknown"),
     )
+
+
+# DuckDB statement of what the duplicate-line audit returns, over the stored crawl_lines table.
+DUPLICATE_LINES_SQL = """
+SELECT folder, dt, line, count(*) AS copies, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM crawl_lines
+GROUP BY folder, dt, line
+HAVING count(*) > 1
+"""
+
+# DuckDB statement of what the late-line audit returns, over the stored crawl_lines table.
+LATE_LINES_SQL = """
+SELECT folder, dt, count(*) AS total,
+       count(*) FILTER (WHERE fetched_at < date_trunc('month', strptime(dt, '%Y%m%d'))) AS late,
+       count(*) FILTER (WHERE fetched_at >= date_trunc('month', strptime(dt, '%Y%m%d')) + INTERVAL 1 MONTH)
+           AS after,
+       count(*) FILTER (WHERE fetched_at IS NULL) AS unknown
+FROM crawl_lines
+GROUP BY folder, dt
+"""

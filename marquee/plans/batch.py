@@ -46,6 +46,11 @@ def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFra
                                                             F.col("status").alias("reason"), "line")
     bad.write.mode("overwrite").partitionBy("dt").parquet(f"{out}/quarantine")
     rows = parsed.drop("line")
+    # The alias indexes are small dimensions; each is built once for the run and shared by every
+    # job that resolves names.
+    artist_index = jobs.alias_index(aliases).persist()
+    forum_index = jobs.alias_index(forum_aliases, include_canonical=False).persist()
+    aliases, forum_aliases = artist_index, forum_index
     builders = {
         "songs": lambda: jobs.songs(rows, aliases),
         "artist_profiles": lambda: jobs.artist_profiles(rows, aliases),

@@ -219,3 +219,64 @@ def tag_attributed_videos(videos_with_input: DataFrame) -> DataFrame:
         F.count(F.when(renamed, 1)).alias("renamed"),
         F.sum("play_counts").alias("plays"),
     )
+
+
+def _scrub_sql(expr: str, drop: str, backslash: str) -> str:
+    """DuckDB text of a scrubbing rule: delete quotes, brackets and raw breaks, the escape texts of
+    tab, line feed and carriage return, ``//``, `` / ``, the characters of ``drop``, the escape text
+    of a no-break space, turn backslashes into ``backslash`` and trim control characters."""
+    head = f"""regexp_replace({expr}, '["\\[\\]\\n\\r]', '', 'g')"""
+    for esc in ("\\t", "\\n", "\\r"):
+        head = f"replace({head}, '{esc}', '')"
+    tail = f"replace(replace({head}, '//', ''), ' / ', '')"
+    tail = f"regexp_replace({tail}, '[{drop}]', '', 'g')"
+    tail = f"replace(replace({tail}, '\\u00A0', ''), '\\', '{backslash}')"
+    return f"regexp_replace({tail}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+# DuckDB statement of the flagship summary, written from the cleaning rules rather than from the
+# column expressions above: a line counts when it is exactly one JSON object whose scrubbed
+# site_name is a music site; the artist name is scrubbed by the name rule and matched whole and
+# case-insensitively against the alias index; play counts lose brackets, quotes, escapes, spaces and
+# both kinds of comma, expand 万 and 亿, and round half up (present but blank is 0).
+LISTED_ARTIST_SONG_PLAYS_SQL = f"""
+WITH raw AS (
+    SELECT id, remark, unnest(string_split(artistname, ',')) AS entry_raw,
+           generate_subscripts(string_split(artistname, ','), 1) AS pos
+    FROM artist_alias WHERE artistname IS NOT NULL
+), usable AS (
+    SELECT id, remark, pos, trim(entry_raw) AS entry FROM raw
+    WHERE trim(entry_raw) <> '' AND lower(trim(entry_raw)) <> 'null'
+), canon AS (
+    SELECT id, arg_min(entry, pos) AS canonical FROM usable GROUP BY id
+), alias_index AS (
+    SELECT alias, arg_max(canonical, id) AS canonical
+    FROM (SELECT lower(u.entry) AS alias, c.canonical, u.id FROM usable u JOIN canon c USING (id))
+    GROUP BY alias
+), objects AS (
+    SELECT line FROM crawl_lines
+    WHERE folder = 'gequ' AND line LIKE '{{%}}' AND json_valid(line) AND json_type(line) = 'OBJECT'
+), fields AS (
+    SELECT nullif(json_extract_string(line, '$.site_name'), '[""]') AS site_raw,
+           nullif(json_extract_string(line, '$.artist_name'), '[""]') AS name_raw,
+           nullif(json_extract_string(line, '$.play_counts'), '[""]') AS plays_raw
+    FROM objects
+), scrubbed AS (
+    SELECT nullif({_scrub_sql("site_raw", " \\t\\x{00A0}", "")}, '') AS site,
+           nullif({_scrub_sql("name_raw", "\\t\\x{00A0}", ",")}, '') AS name,
+           {_scrub_sql("plays_raw", " \\t,，\\x{00A0}", "")} AS plays
+    FROM fields
+), songs AS (
+    SELECT a.canonical,
+           CASE WHEN s.plays = '' THEN 0
+                WHEN regexp_full_match(s.plays, '[0-9.]+(万|亿)?') THEN
+                    CAST(round(TRY_CAST(regexp_extract(s.plays, '^([0-9.]+)', 1) AS DECIMAL(38, 8))
+                         * CASE WHEN s.plays LIKE '%万' THEN 10000 WHEN s.plays LIKE '%亿' THEN 100000000 ELSE 1 END)
+                         AS BIGINT)
+           END AS play_counts
+    FROM scrubbed s JOIN alias_index a ON lower(s.name) = a.alias
+    WHERE s.site IN ('xiami_music', 'douban_music', 'qq_music', 'wangyiyun_music')
+)
+SELECT canonical AS artist_name, CAST(sum(play_counts) AS BIGINT) AS total_plays, count(*) AS rows
+FROM songs GROUP BY canonical
+"""

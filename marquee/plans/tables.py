@@ -65,9 +65,17 @@ def table_quarantine(crawl: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def alias_index(aliases: DataFrame, include_canonical: bool = True) -> DataFrame:
+    """The broadcast-checked alias index of an alias table, or ``aliases`` itself when it already is
+    one (a run that resolves several tables builds the index once and passes it to each job)."""
+    if is_alias_index(aliases):
+        return aliases
     return sized_for_broadcast(build_alias_index(aliases, include_canonical))
 
 
+def is_alias_index(df: DataFrame) -> bool:
+    return {"alias", "canonical", "artist_note"} <= set(df.columns)
+
+
 def _resolved(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     out = resolve_artists(rows, alias_index(aliases))
     return out
