@@ -48,15 +48,11 @@ def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False)
         .otherwise(F.lit(OK))
     )
     fields = [missing(field_text(F.col("_doc"), k)).alias(k) for k in keys if k != "site_name"]
-    out = doc.select(
-        *meta,
-        *(["line"] if keep_line else []),
-        status.alias("status"),
-        site.alias("site"),
-        site_raw.alias("site_name"),
-        *fields,
-    )
-    return out
+    # The parsed values leave through a one-row generator. Filters on them (status, site, any key)
+    # then stay above it instead of being pushed down as copies of the parse, so each line is parsed
+    # exactly once, after the scan's rows have been spread over the task slots.
+    parsed = F.struct(status.alias("status"), site.alias("site"), site_raw.alias("site_name"), *fields)
+    return doc.select(*meta, *(["line"] if keep_line else []), F.inline(F.array(parsed)))
 
 
 def any_present(keys: Iterable[str]) -> Column:
