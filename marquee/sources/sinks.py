@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.sources.keyed import filesystem
+
 
 def write_by_product(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("dt", "product")) -> None:
     """Fan rows out to one folder per partition value in a single pass (appending)."""
@@ -27,9 +29,14 @@ def replace_snapshot(df: DataFrame, path: str, level: str = "dt", inner: tuple[s
     """Replace every ``level`` partition that ``df`` holds, whole, including its stale inner
     partitions; other ``level`` partitions stay byte for byte. Returns the replaced values.
 
-    The replaced values are few (months or days); their list is the only thing brought to the
-    driver. The input is persisted so each partition's write does not recompute it.
+    A table that does not exist yet has nothing to replace and is written in one pass. Otherwise
+    the replaced values are few (months or days); their list is the only thing brought to the
+    driver, and the input is persisted so each partition's write does not recompute it.
     """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        df.write.partitionBy(level, *inner).parquet(path)
+        return partition_values(spark, path, level)
     values = sorted(r[0] for r in df.select(level).distinct().collect())
     if len(values) > 1:
         df = df.persist()
@@ -43,6 +50,19 @@ def replace_snapshot(df: DataFrame, path: str, level: str = "dt", inner: tuple[s
     return values
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = filesystem(spark, path)
+    return fs.exists(p)
+
+
+def partition_values(spark: SparkSession, path: str, level: str) -> list[str]:
+    """The values of the top partition folders ``<level>=<value>`` under ``path``."""
+    fs, p = filesystem(spark, path)
+    prefix = f"{level}="
+    return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a partitioned table back with partition values as strings (``dt=20170301`` is text)."""
     reader = spark.read.option("basePath", path)
