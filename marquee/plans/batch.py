@@ -37,6 +37,13 @@ def shared_parse(crawl: DataFrame, out: str) -> DataFrame:
     return parsed.sparkSession.read.parquet(f"{out}/_parsed")
 
 
+def partition_rows(spark, path: str, levels: list[str]) -> DataFrame:
+    """A written table reduced to its partition columns, read as text with no schema inference:
+    counting its rows per partition reads only the files' row counts."""
+    schema = ", ".join(f"{c} string" for c in levels)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFrame, out: str) -> DataFrame:
     """Write the thirteen monthly tables and the quarantine under ``out``; return the rows written
     per (job, dt, product)."""
@@ -69,7 +76,7 @@ def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFra
         path = f"{out}/{name}"
         if name == "popularity_index":
             replace_snapshot(jobs.popularity_index(rows), path, level="event_day", inner=())
-            written = read_partitioned(spark, path).select(
+            written = partition_rows(spark, path, ["event_day"]).select(
                 F.col("event_day").alias("dt"), F.lit(None).cast("string").alias("product")
             )
         else:
@@ -79,7 +86,7 @@ def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFra
             else:
                 df = builders[name]()
             replace_snapshot(df, path)
-            written = read_partitioned(spark, path).select("dt", "product")
+            written = partition_rows(spark, path, ["dt", "product"])
         counts.append(written.groupBy("dt", "product").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("job"), "dt", "product", "rows"))
     result = counts[0]
