@@ -57,3 +57,28 @@ def test_daily_series_merges_records(spark):
     )
     got = sorted(tuple(r) for r in index_daily_series(df).collect())
     assert got == [("s", "A", dt.date(2017, 3, 1), 4, 2, 3), ("s", "A", dt.date(2017, 3, 2), None, None, 5)]
+
+
+def test_forecast_held_out_days(spark):
+    from marquee.plans.index_reports import popularity_forecast
+
+    rnd = random.Random(11)
+    start = dt.date(2017, 1, 1)
+    rows, held = [], {}
+    for d in range(70):
+        value = 1000 + 25 * d + rnd.randint(-20, 20)
+        day = start + dt.timedelta(days=d)
+        if d < 56:
+            rows.append(("s", "A", day, None, None, value))
+        else:
+            held[day] = value
+    rows.append(("s", "B", start, None, None, 7))  # a one-day series is forecast flat
+    daily = spark.createDataFrame(rows, "site_id string, artist string, day date, pc bigint, mobile bigint, "
+                                        "total bigint")
+    out = popularity_forecast(daily, horizon=14).collect()
+    a = {r.day: r.forecast_total for r in out if r.artist == "A"}
+    assert sorted(a) == sorted(held)
+    errors = [abs(a[d] - held[d]) / held[d] for d in held]
+    assert max(errors) < 0.03
+    b = [r.forecast_total for r in out if r.artist == "B"]
+    assert len(b) == 14 and set(b) == {7.0}
