@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", app: str = "marquee", partitions: int = 8,
                   checkpoints: str | None = None) -> SparkSession:
-    """A session tuned for these jobs: adaptive execution, skew splitting, UTC, no web UI.
+    """A session tuned for these jobs: adaptive execution, skew splitting, UTC, RocksDB state for
+    streams, no web UI.
 
     ``checkpoints`` names the shared folder for checkpoints and a run's own tables.
     """
@@ -26,6 +27,10 @@ def build_session(master: str = "local[*]", app: str = "marquee", partitions: in
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streaming state (one survivor per episode key) lives in RocksDB on local disk, not on the
+        # executor heap, so it grows with the key count without memory pressure.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
