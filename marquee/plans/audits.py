@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.counts import parse_count_text
-from marquee.functions.text import missing, scrub_count_text
+from marquee.functions.text import missing, scrub_count_text, scrub_sql
 from marquee.plans.specs import FOLDER_ROUTES
 from marquee.sources.crawl import OK, parse_crawl, parsed_document
 
@@ -127,3 +127,38 @@ SELECT folder, dt, count(*) AS total,
 FROM crawl_lines
 GROUP BY folder, dt
 """
+
+
+def _routed_sql() -> str:
+    cases = []
+    for folder, routes in FOLDER_ROUTES.items():
+        test = "true" if routes is None else "site IN (" + ", ".join(f"'{r}'" for r in routes) + ")"
+        cases.append(f"WHEN folder = '{folder}' THEN {test}")
+    return "CASE " + " ".join(cases) + " ELSE false END"
+
+
+# DuckDB statement of what crawl intake returns for every line: a line is well formed when the
+# whole untrimmed text is one JSON object; its site is site_name scrubbed by the text rule; it is
+# routed when that site is one its folder's job takes (the box office and index jobs take any).
+CRAWL_INTAKE_SQL = f"""
+WITH framed AS (
+    SELECT line_id, folder, dt, line,
+           CASE WHEN line LIKE '{{%}}' THEN json_valid(line) ELSE false END AS valid
+    FROM crawl_lines
+), objects AS (
+    SELECT line_id, folder, dt, line,
+           CASE WHEN valid THEN json_type(line) = 'OBJECT' ELSE false END AS well_formed
+    FROM framed
+), parsed AS (
+    SELECT line_id, folder, dt, well_formed,
+           CASE WHEN well_formed
+                THEN nullif({scrub_sql("nullif(json_extract_string(line, '$.site_name'), '[\"\"]')",
+                                       " \\t\\x{00A0}", "")}, '') END AS site
+    FROM objects
+)
+SELECT line_id, folder, dt,
+       CASE WHEN NOT well_formed THEN 'bad_json' WHEN site IS NULL THEN 'no_site' ELSE 'ok' END AS status,
+       site,
+       CASE WHEN well_formed AND site IS NOT NULL THEN {_routed_sql()} END AS routed
+FROM parsed
+"""

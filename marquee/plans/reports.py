@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import scrub_sql
 from marquee.operators.ranking import rank_within, top_k_within
 from marquee.operators.resolve import alias_entries
 
@@ -221,19 +222,6 @@ def tag_attributed_videos(videos_with_input: DataFrame) -> DataFrame:
     )
 
 
-def _scrub_sql(expr: str, drop: str, backslash: str) -> str:
-    """DuckDB text of a scrubbing rule: delete quotes, brackets and raw breaks, the escape texts of
-    tab, line feed and carriage return, ``//``, `` / ``, the characters of ``drop``, the escape text
-    of a no-break space, turn backslashes into ``backslash`` and trim control characters."""
-    head = f"""regexp_replace({expr}, '["\\[\\]\\n\\r]', '', 'g')"""
-    for esc in ("\\t", "\\n", "\\r"):
-        head = f"replace({head}, '{esc}', '')"
-    tail = f"replace(replace({head}, '//', ''), ' / ', '')"
-    tail = f"regexp_replace({tail}, '[{drop}]', '', 'g')"
-    tail = f"replace(replace({tail}, '\\u00A0', ''), '\\', '{backslash}')"
-    return f"regexp_replace({tail}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-
-
 # DuckDB statement of the flagship summary, written from the cleaning rules rather than from the
 # column expressions above: a line counts when it is exactly one JSON object whose scrubbed
 # site_name is a music site; the artist name is scrubbed by the name rule and matched whole and
@@ -262,9 +250,9 @@ WITH raw AS (
            nullif(json_extract_string(line, '$.play_counts'), '[""]') AS plays_raw
     FROM objects
 ), scrubbed AS (
-    SELECT nullif({_scrub_sql("site_raw", " \\t\\x{00A0}", "")}, '') AS site,
-           nullif({_scrub_sql("name_raw", "\\t\\x{00A0}", ",")}, '') AS name,
-           {_scrub_sql("plays_raw", " \\t,，\\x{00A0}", "")} AS plays
+    SELECT nullif({scrub_sql("site_raw", " \\t\\x{00A0}", "")}, '') AS site,
+           nullif({scrub_sql("name_raw", "\\t\\x{00A0}", ",")}, '') AS name,
+           {scrub_sql("plays_raw", " \\t,，\\x{00A0}", "")} AS plays
     FROM fields
 ), songs AS (
     SELECT a.canonical,
