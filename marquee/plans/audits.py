@@ -162,3 +162,14 @@ SELECT line_id, folder, dt,
        CASE WHEN well_formed AND site IS NOT NULL THEN {_routed_sql()} END AS routed
 FROM parsed
 """
+
+
+# DuckDB statement of the monthly site volume: routed, well-formed lines per folder, site and month.
+SITE_VOLUME_SQL = f"""
+WITH intake AS ({CRAWL_INTAKE_SQL})
+SELECT i.folder, i.site, i.dt, count(*) AS lines, count(DISTINCT c.line) AS distinct_lines,
+       count(*) FILTER (WHERE c.fetched_at < date_trunc('month', strptime(i.dt, '%Y%m%d'))) AS late
+FROM intake i JOIN crawl_lines c USING (line_id)
+WHERE i.status = 'ok' AND i.routed
+GROUP BY i.folder, i.site, i.dt
+"""

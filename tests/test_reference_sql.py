@@ -11,13 +11,14 @@ import pytest
 from marquee import catalog
 from marquee.functions.sites import SITE_ID_LABELS_SQL
 from marquee.operators.resolve import ALIAS_CONFLICTS_SQL, ALIAS_INDEX_SQL
-from marquee.plans.audits import CRAWL_INTAKE_SQL, DUPLICATE_LINES_SQL, LATE_LINES_SQL
+from marquee.plans.audits import CRAWL_INTAKE_SQL, DUPLICATE_LINES_SQL, LATE_LINES_SQL, SITE_VOLUME_SQL
 from marquee.plans.reports import LISTED_ARTIST_SONG_PLAYS_SQL
 
 TABLES = ["crawl_lines", "artist_alias", "forum_alias", "legacy_series", "legacy_movies", "legacy_shows",
           "legacy_concerts"]
 
 CASES = [
+    (catalog.site_volume_by_month, SITE_VOLUME_SQL),
     (catalog.crawl_intake, CRAWL_INTAKE_SQL),
     (catalog.listed_artist_song_plays, LISTED_ARTIST_SONG_PLAYS_SQL),
     (catalog.duplicate_line_audit, DUPLICATE_LINES_SQL),
