@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text import words_of
+from marquee.llm.text import bind, words_of
 from marquee.session import scratch_path
 
 AXES = ("source", "lang", "topic")
@@ -45,10 +45,12 @@ def topic_of(words: Column, topics: Mapping[str, str] = TOPIC_WORDS) -> Column:
     lists = {name: sorted(set(listed.split())) for name, listed in topics.items()}
     known = sorted({w for listed in lists.values() for w in listed})
     hits = F.filter(words, lambda w: w.isin(known))
-    scores = F.transform(F.array(hits), lambda h: F.array_max(F.array(*[
-        F.struct(F.size(F.filter(h, lambda w, listed=listed: w.isin(listed))).alias("n"), F.lit(-i).alias("i"),
-                 F.lit(name).alias("topic"))
-        for i, (name, listed) in enumerate(sorted(lists.items()))])))[0]
+
+    def score(found: Column, place: int, name: str) -> Column:
+        count = F.size(F.filter(found, lambda w: w.isin(lists[name])))
+        return F.struct(count.alias("n"), F.lit(-place).alias("i"), F.lit(name).alias("topic"))
+
+    scores = bind(hits, lambda found: F.array_max(F.array(*[score(found, i, name) for i, name in enumerate(sorted(lists))])))
     return F.when(scores.n > 0, scores.topic)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _UNKNOWN, _START = -1, -2
-_BATCH_CHARS = 8 << 20
+_BATCH_CHARS = 3 << 20
 _REMEMBERED = 600_000
 _SEPARATOR = 0x110000
 

@@ -114,10 +114,12 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, entries: int, leas
     """The strongest words and beginnings (marked ``*``) by log odds of toxic against clean texts."""
     plain = F.regexp_replace(lower_ascii(F.col(text)), r"[^\p{L}\p{N}'\x20\x09-\x0D]", " ")
     words = F.array_distinct(words_of(F.lower(plain)))
-    starts = [F.transform(F.filter("_w", lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.left(w, F.lit(n)), F.lit("*")))
-              for n in _BEGINNINGS]
+
+    def beginnings(length: int) -> Column:
+        return F.transform(F.filter("_w", lambda w: F.length(w) > length), lambda w: F.concat(F.left(w, F.lit(length)), F.lit("*")))
+
     seen = labelled.select(F.col(label).alias("_toxic"), words.alias("_w")).select(
-        "_toxic", F.explode(F.array_distinct(F.concat("_w", *starts))).alias("entry"))
+        "_toxic", F.explode(F.array_distinct(F.concat("_w", *map(beginnings, _BEGINNINGS)))).alias("entry"))
     sizes = labelled.groupBy().agg(F.sum(label).alias("toxic"), F.count(F.lit(1)).alias("rows")).first()
     toxic, clean = (sizes.toxic or 0), sizes.rows - (sizes.toxic or 0)
     if not toxic:
