@@ -446,9 +446,12 @@ def snapshot_rerun(spark: SparkSession, tables: str, month: str = "20170301",
     return reports.rows_per_partition(back, ["dt", "product"])
 
 
-def crawl_month_run(spark: SparkSession, tables: str) -> DataFrame:
-    """All thirteen monthly tables from one shared parse, with the rows written per partition."""
-    out = scratch_path(spark, "month_run")
+def crawl_month_run(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """All thirteen monthly tables from one shared parse, with the rows written per partition.
+
+    ``out`` is the folder of the monthly tables, whose months are replaced; a trial run without it
+    writes to a fresh folder."""
+    out = out or scratch_path(spark, "month_run")
     return run_crawl_month(crawl(spark, tables), artist_alias(spark, tables), forum_alias(spark, tables), out)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.captions import caption
-from marquee.functions.counts import clean_count, count_from_extract, parse_count_text, to_double
+from marquee.functions.counts import clean_count, count_from_extract, to_double
 from marquee.functions.text import scrub_name, scrub_text
 
 Fields = Callable[[str], Column]
@@ -62,7 +62,7 @@ def CAP(name: str, key: str | None = None, to_count: bool | None = None, zero_on
         if zero_on_miss:
             return count_from_extract(raw, got)
         if to_count:
-            return parse_count_text(got)
+            return clean_count(got)
         return got
 
     return rule

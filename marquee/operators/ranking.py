@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import cut_lineage
+
 _LOCAL_BITS = 33
 
 
@@ -32,6 +34,8 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
         {"_pid": F.shiftright(F.col("_mid"), _LOCAL_BITS),
          "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}
     )
+    # The counts below and the rows they number must come from one and the same dealing.
+    ids = cut_lineage(ids)
     # One row per (task, group) run: how many rows it holds and where it starts.
     runs = ids.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_start"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

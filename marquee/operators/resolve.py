@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import java_trim
 
-# Largest alias index that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def alias_entries(aliases: DataFrame) -> DataFrame:
     """One row per usable entry: ``id``, ``pos`` among usable entries, trimmed ``entry``, ``remark``.
@@ -53,11 +50,6 @@ def build_alias_index(aliases: DataFrame, include_canonical: bool = True) -> Dat
     return keyed.groupBy("alias").agg(winner.alias("w")).select("alias", "w.canonical", "w.artist_note", "w.id")
 
 
-def sized_for_broadcast(index: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark the index for broadcast only when its row count is within ``limit``."""
-    return F.broadcast(index) if index.count() <= limit else index
-
-
 def resolve_artists(df: DataFrame, index: DataFrame, col: str = "artist_name") -> DataFrame:
     """Left join on the whole lower-cased name. Hit: canonical name, ``isdisplay`` 1 and the note.
     Miss: the name kept, ``isdisplay`` 0 and a null note. Row count is unchanged."""

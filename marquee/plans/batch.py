@@ -51,7 +51,7 @@ def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFra
     parsed = shared_parse(crawl, out)
     bad = parsed.where(F.col("status") == BAD_JSON).select("line_id", "folder", "dt", "fetched_at",
                                                             F.col("status").alias("reason"), "line")
-    bad.write.mode("overwrite").partitionBy("dt").parquet(f"{out}/quarantine")
+    replace_snapshot(bad, f"{out}/quarantine", inner=())
     rows = parsed.drop("line")
     # The alias indexes are small dimensions; each is built once for the run and shared by every
     # job that resolves names.

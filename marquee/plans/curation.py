@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.resolve import sized_for_broadcast
 
 # Smallest Dice coefficient of shared bigrams for a suggestion.
 MIN_SIMILARITY = 0.5
@@ -44,10 +43,10 @@ def unmatched_name_suggestions(unmatched: DataFrame, index: DataFrame,
     name_grams = names.select("name_key", "form", F.size(bigrams(F.col("form"))).alias("n_grams"),
                               F.explode(bigrams(F.col("form"))).alias("gram"))
     aliases = index.select("alias", "canonical", name_form(F.col("alias")).alias("a_form")).where(F.col("a_form") != "")
-    alias_grams = sized_for_broadcast(aliases.select(
+    alias_grams = aliases.select(
         "alias", "canonical", "a_form", F.size(bigrams(F.col("a_form"))).alias("a_grams"),
         F.explode(bigrams(F.col("a_form"))).alias("gram"),
-    ))
+    )
     shared = name_grams.join(alias_grams, "gram").groupBy("name_key", "form", "n_grams", "alias", "canonical",
                                                           "a_form", "a_grams").agg(F.count(F.lit(1)).alias("shared"))
     scored = shared.select(

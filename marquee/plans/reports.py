@@ -6,7 +6,9 @@ artist holding a large share of rows costs one combined row per task, not a skew
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import scrub_sql
@@ -92,24 +94,27 @@ def artist_overview(songs: DataFrame, albums: DataFrame, videos: DataFrame, soci
     """One row per listed artist and month with song plays, albums, video plays, social fans and
     popularity points. Each source is aggregated on its own, then the five are merged."""
     key = ["artist_name", "dt"]
-    none = F.lit(None).cast("bigint")
     measures = ["song_plays", "albums", "video_plays", "social_fans", "index_points"]
+    none = F.lit(None).cast("bigint")
 
-    def shaped(df: DataFrame, **vals) -> DataFrame:
-        return df.select(*key, *[vals.get(m, none).alias(m) for m in measures])
-
-    s = shaped(displayed(songs).groupBy(*key).agg(F.sum("play_counts").alias("v")), song_plays=F.col("v"))
-    a = shaped(displayed(albums).groupBy(*key).agg(F.countDistinct("album_name").alias("v")), albums=F.col("v"))
-    v = shaped(displayed(videos).groupBy(*key).agg(F.sum("play_counts").alias("v")), video_plays=F.col("v"))
-    so = shaped(displayed(social).groupBy(*key).agg(F.max("fans_counts").alias("v")), social_fans=F.col("v"))
-    names = F.broadcast(canonical_names.select(F.col("canonical").alias("artist_name")).distinct())
-    pts = (index_rows.select(F.col("artist_title").alias("artist_name"), F.col("event_day").alias("dt"),
-                             F.size("zhishu_time").alias("n"))
-           .join(names, "artist_name", "left_semi")
-           .groupBy(*key).agg(F.sum("n").alias("v")))
-    i = shaped(pts, index_points=F.col("v"))
-    merged = s.unionByName(a).unionByName(v).unionByName(so).unionByName(i)
-    return merged.groupBy(*key).agg(*[F.max(m).alias(m) for m in measures])
+    def shaped(df: DataFrame, measure: str, shown: Column) -> DataFrame:
+        return df.select(*key, *[(F.col("v") if m == measure else none).alias(m) for m in measures], shown.alias("_shown"))
+
+    yes = F.lit(True)
+    parts = [
+        shaped(displayed(songs).groupBy(*key).agg(F.sum("play_counts").alias("v")), "song_plays", yes),
+        shaped(displayed(albums).groupBy(*key).agg(F.countDistinct("album_name").alias("v")), "albums", yes),
+        shaped(displayed(videos).groupBy(*key).agg(F.sum("play_counts").alias("v")), "video_plays", yes),
+        shaped(displayed(social).groupBy(*key).agg(F.max("fans_counts").alias("v")), "social_fans", yes),
+    ]
+    listed = canonical_names.select(F.col("canonical").alias("artist_name")).distinct().withColumn("_listed", yes)
+    points = index_rows.groupBy(F.col("artist_title").alias("artist_name"), F.col("event_day").alias("dt")).agg(
+        F.sum(F.size("zhishu_time")).alias("v"))
+    parts.append(shaped(points.join(listed, "artist_name", "left"), "index_points", F.coalesce("_listed", F.lit(False))))
+    merged = reduce(DataFrame.unionByName, parts).groupBy(*key).agg(*[F.max(m).alias(m) for m in [*measures, "_shown"]])
+    # Points also belong to names that are not canonical but shown by another source, in any month.
+    anywhere = F.max("_shown").over(Window.partitionBy("artist_name"))
+    return merged.withColumn("_shown", anywhere).where("_shown").drop("_shown")
 
 
 def film_site_coverage(movies: DataFrame) -> DataFrame:

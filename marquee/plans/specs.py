@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marquee.functions.captions import caption, first_digit_run
-from marquee.functions.counts import count_from_extract, parse_count_text
+from marquee.functions.counts import clean_count, count_from_extract, parse_count_text
 from marquee.functions.dates import cjk_date
 from marquee.functions.labels import after_first_colon, after_last_colon, before_stop, from_first_digit
 from marquee.functions.lists import clean_people, clean_schedule, last_json_entry, pick_entry
@@ -174,7 +174,7 @@ def _souhu_episodes(f, col):
     raw = f(col)
     split = caption(raw, "episodes_split_total")
     whole = caption(raw, "episodes_complete")
-    return parse_count_text(F.coalesce(split, whole))
+    return clean_count(F.coalesce(split, whole))
 
 
 def _douban_publish_time(f, col):

@@ -20,7 +20,6 @@ from marquee.operators.resolve import (
     attribute_by_tags,
     build_alias_index,
     resolve_artists,
-    sized_for_broadcast,
 )
 from marquee.plans import specs
 from marquee.sources.crawl import BAD_JSON, OK, any_present, parse_crawl, quarantine
@@ -69,7 +68,7 @@ def alias_index(aliases: DataFrame, include_canonical: bool = True) -> DataFrame
     one (a run that resolves several tables builds the index once and passes it to each job)."""
     if is_alias_index(aliases):
         return aliases
-    return sized_for_broadcast(build_alias_index(aliases, include_canonical))
+    return build_alias_index(aliases, include_canonical)
 
 
 def is_alias_index(df: DataFrame) -> bool:

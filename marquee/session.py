@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         key = id(sc._jsc)
         if key not in _LOCAL_CHECKPOINTS:
             _LOCAL_CHECKPOINTS[key] = tempfile.mkdtemp(prefix="marquee-ckpt-")

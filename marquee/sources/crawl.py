@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import missing, scrub_text
+from marquee.functions.text import let, missing, scrub_text
 
 OK, NO_SITE, BAD_JSON = "ok", "no_site", "bad_json"
 META = ["line_id", "folder", "dt", "fetched_at"]
@@ -22,7 +22,10 @@ META = ["line_id", "folder", "dt", "fetched_at"]
 def parsed_document(line: Column) -> Column:
     """The parsed object, or null when the line is not exactly one JSON object."""
     framed = line.startswith("{") & line.endswith("}")
-    return F.when(framed, F.try_parse_json(line))
+    # The parser stops after the first value; a marker behind it shows that nothing else follows.
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"~end~"]')))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == "~end~") & F.try_variant_get(v, "$[2]", "string").isNull()
+    return F.when(framed, let(listed, lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant"))))
 
 
 def field_text(doc: Column, key: str) -> Column:

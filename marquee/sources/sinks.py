@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.session import scratch_path
 from marquee.sources.keyed import filesystem
 
 
@@ -30,23 +31,21 @@ def replace_snapshot(df: DataFrame, path: str, level: str = "dt", inner: tuple[s
     partitions; other ``level`` partitions stay byte for byte. Returns the replaced values.
 
     A table that does not exist yet has nothing to replace and is written in one pass. Otherwise
-    the replaced values are few (months or days); their list is the only thing brought to the
-    driver, and the input is persisted so each partition's write does not recompute it.
+    the new rows are computed once into a staging table, and only when that is complete are the old
+    partitions replaced by it, so a job that fails leaves them as they were.
     """
     spark = df.sparkSession
     if not path_exists(spark, path):
         df.write.partitionBy(level, *inner).parquet(path)
         return partition_values(spark, path, level)
-    values = sorted(r[0] for r in df.select(level).distinct().collect())
-    if len(values) > 1:
-        df = df.persist()
-    try:
-        for v in values:
-            part = df.where(F.col(level) == v).drop(level)
-            part.write.mode("overwrite").partitionBy(*inner).parquet(f"{path}/{level}={v}")
-    finally:
-        if len(values) > 1:
-            df.unpersist()
+    staging = scratch_path(spark, "staging")
+    df.write.partitionBy(level, *inner).parquet(staging)
+    values = partition_values(spark, staging, level)
+    if values:
+        staged = read_partitioned(spark, staging)
+    for v in values:
+        part = staged.where(F.col(level) == v).drop(level)
+        part.write.mode("overwrite").partitionBy(*inner).parquet(f"{path}/{level}={v}")
     return values
 
 
