@@ -102,8 +102,9 @@ def _measured(docs: DataFrame, text: str, rules: QualityRules) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     parts = rows.withColumns({"_words": words_of(t), "_judged": judged_lines(t, rules)})
     spoken = F.filter(F.transform(F.col("_judged"), lambda x: x.line), lambda x: x.rlike(SOLID))
-    return parts.select(
-        "_row",
+    # The measures leave through a one-row generator: filters on them then stay above it instead of
+    # being pushed down as second copies of the whole computation.
+    return parts.select("_row", F.inline(F.array(F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(t).alias("_length"),
@@ -112,7 +113,7 @@ def _measured(docs: DataFrame, text: str, rules: QualityRules) -> DataFrame:
         repeated_word_count(F.col("_words")).alias("n_repeat_words"),
         F.array_join(F.transform(F.filter("_judged", lambda x: ~x.fails), lambda x: x.line), "\n").alias("clean_text"),
         F.size(F.filter("_judged", lambda x: x.fails)).cast("long").alias("n_cut_lines"),
-    )
+    ))))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
