@@ -60,8 +60,8 @@ def repeated_word_count(words: Column) -> Column:
     """How many words lie in an 8-word window that occurs at least twice in the text.
 
     Windows are compared by 64-bit hashes, built by joining pairs to fours and fours to eights. A
-    text whose fours are all different has no repeated eight, so most texts stop there. Only for
-    the others are the windows sorted, and the words that repeated ones cover counted once each.
+    text whose fours are all different has no repeated eight, so most texts stop there. Only where
+    eights repeat too are they sorted, and the words that repeated ones cover counted once each.
     """
     def covered(w: Column) -> Column:
         placed = F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("p"))))
@@ -76,8 +76,9 @@ def repeated_word_count(words: Column) -> Column:
             F.lit(0), lambda a, b: a + b))
 
     fours = bind(joined_neighbours(words, 1), lambda pairs: joined_neighbours(pairs, 2))
-    counted = bind(fours, lambda f: F.when(
-        F.size(F.array_distinct(f)) < F.size(f), bind(joined_neighbours(f, 4), covered)).otherwise(0))
+    repeats = lambda windows: F.size(F.array_distinct(windows)) < F.size(windows)
+    counted = bind(fours, lambda f: F.when(repeats(f), bind(joined_neighbours(f, 4), lambda e: F.when(
+        repeats(e), covered(e)).otherwise(0))).otherwise(0))
     return F.when(F.size(words) > 8, counted).otherwise(0).cast("long")
 
 
