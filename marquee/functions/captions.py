@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 # Caption patterns as the sites print them: (pattern, group holding the value, drop commas after).
 CAPTIONS: dict[str, tuple[str, int, bool]] = {
     "album_total": (r"共(.*)张专辑", 1, False),
-    "artist_of_album": (r"(.*)的专辑", 1, False),
-    "digits_only": (r"([0-9]+)", 1, False),
-    "single_digit_run": (r"([^0-9]*?)([0-9]+)([^0-9]*?)", 2, False),
+    "single_digit_run": (r"[^0-9]*([0-9]+)[^0-9]*", 1, False),
     "published_at": (r"发布时间：(.*)", 1, True),
     "published_on": (r"发布于(.*)", 1, True),
     "fans": (r"粉丝：(.*)", 1, True),

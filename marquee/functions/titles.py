@@ -39,20 +39,13 @@ def mangguo_date(title: Column) -> Column:
     return F.when(title.rlike("[:：]") & (digits != ""), compact_date(digits))
 
 
-_YOUKU_LEAD = r"^第(.*?)[:：](.*)$"
-_YOUKU_DATE = r"^(.*?)([0-9]{8})(.*)$"
+_ISSUE = r"^第[^:：]*[:：]"
 
 
 def youku_name(title: Column) -> Column:
-    out = (
-        F.when(title.rlike(_YOUKU_LEAD), F.regexp_extract(title, _YOUKU_LEAD, 2))
-        .when(
-            title.rlike(_YOUKU_DATE),
-            F.concat(F.regexp_extract(title, _YOUKU_DATE, 1), F.regexp_extract(title, _YOUKU_DATE, 3)),
-        )
-        .otherwise(title)
-    )
-    return empty_to_null(java_trim(out))
+    """The title without its leading issue number, or else without its first eight-digit run."""
+    undated = F.regexp_replace(title, r"^(.*?)[0-9]{8}", "$1")
+    return empty_to_null(java_trim(F.when(title.rlike(_ISSUE), F.regexp_replace(title, _ISSUE, "")).otherwise(undated)))
 
 
 def first_eight_digit_date(c: Column) -> Column:

@@ -26,11 +26,13 @@ def nulls_last_key(cols: list[str]) -> list[Column]:
 
 
 def pick_survivor(df: DataFrame, keys: list[str], rank: list[Column], payload: list[str]) -> DataFrame:
-    """One row per key: the row with the smallest ``rank`` struct, returned whole."""
+    """One row per key: the row with the smallest ``rank`` struct, returned whole.
+
+    The key columns come from the grouping itself, so a filter on them reaches the scan."""
     order = F.struct(*rank, *nulls_last_key(payload))
-    row = F.struct(*[F.col(c) for c in df.columns])
+    row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
     agg = df.groupBy(*keys).agg(F.min_by(row, order).alias("_w"))
-    return agg.select("_w.*")
+    return agg.select(*[F.col(c) if c in keys else F.col("_w")[c].alias(c) for c in df.columns])
 
 
 def score_of(cols: list[str]) -> Column:
@@ -65,26 +67,25 @@ def merge_vendor_listings(
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    keyed = df.where(complete)
-    loose = df.where(~complete)
     others = [c for c in df.columns if c not in keys and c != "product"]
     order = F.struct(
         (F.col(site_col) != preferred).alias("_not_pref"),
         *nulls_last_key(others),
     )
     row = F.struct(*[F.col(c) for c in df.columns])
-    agg = keyed.groupBy(*keys).agg(
+    # A row with a null key part is grouped by all of its values, so only identical rows meet.
+    agg = df.withColumn("_loose", F.when(~complete, row)).groupBy(*keys, "_loose").agg(
         F.min_by(row, order).alias("_w"),
         F.min(F.col(site_col)).alias("_lo"),
         F.max(F.col(site_col)).alias("_hi"),
     )
     both = F.col("_lo") != F.col("_hi")
-    merged = agg.select(
+    return agg.select(
         *[
-            (F.when(both, F.lit(merged_site)).otherwise(F.col(f"_w.{c}")) if c == site_col
+            (F.col(c) if c in keys
+             else F.when(both, F.lit(merged_site)).otherwise(F.col(f"_w.{c}")) if c == site_col
              else F.when(both, F.lit(merged_product)).otherwise(F.col("_w.product")) if c == "product"
              else F.col(f"_w.{c}")).alias(c)
             for c in df.columns
         ]
     )
-    return merged.unionByName(loose).distinct()

@@ -2,8 +2,8 @@
 
 The alias table lists ``canonical,alias,alias,…`` per row. It is expanded once into an index of
 lower-cased aliases; crawled names then match it whole and case-insensitively with a left join, so
-no crawled row is ever dropped. The index is a small dimension: it is broadcast after its row count
-is checked, and joined by shuffle beyond that bound.
+no crawled row is ever dropped. Adaptive execution broadcasts the index while its measured size
+allows.
 """
 
 from __future__ import annotations
@@ -50,13 +50,15 @@ def build_alias_index(aliases: DataFrame, include_canonical: bool = True) -> Dat
     return keyed.groupBy("alias").agg(winner.alias("w")).select("alias", "w.canonical", "w.artist_note", "w.id")
 
 
-def resolve_artists(df: DataFrame, index: DataFrame, col: str = "artist_name") -> DataFrame:
+def resolve_artists(df: DataFrame, index: DataFrame, col: str = "artist_name", asked: Column | None = None) -> DataFrame:
     """Left join on the whole lower-cased name. Hit: canonical name, ``isdisplay`` 1 and the note.
-    Miss: the name kept, ``isdisplay`` 0 and a null note. Row count is unchanged."""
+    Miss: the name kept, ``isdisplay`` 0 and a null note. Row count is unchanged. Rows for which
+    ``asked`` is given and false are not looked up and count as misses."""
     idx = index.select(
         F.col("alias").alias("_alias"), F.col("canonical").alias("_canon"), F.col("artist_note").alias("_note")
     )
-    joined = df.join(idx, F.lower(F.col(col)) == F.col("_alias"), "left")
+    name = F.lower(F.col(col)) if asked is None else F.when(asked, F.lower(F.col(col)))
+    joined = df.join(idx, name == F.col("_alias"), "left")
     hit = F.col("_alias").isNotNull()
     return joined.withColumns(
         {
@@ -102,7 +104,10 @@ def attribute_by_tags(df: DataFrame, index: DataFrame, tags: Column, by_tags: Co
     """
     tagged = df.withColumns({"_tags": F.when(by_tags, F.lower(tags)), "_by_tags": by_tags})
     winners = contained_alias_winners(tagged, index, "_tags")
-    out = tagged.join(winners, "_tags", "left")
+    # Rows without tags to look up get a key of their own that no tag string equals: a null key would
+    # send all of them to one partition.
+    spread = F.coalesce("_tags", F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+    out = tagged.withColumn("_tags", spread).join(winners, "_tags", "left")
     name = F.coalesce(F.col("tag_artist"), F.col(col))
     idx = index.select(
         F.col("alias").alias("_alias"), F.col("canonical").alias("_canon"), F.col("artist_note").alias("_note")

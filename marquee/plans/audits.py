@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.counts import parse_count_text
 from marquee.functions.text import missing, scrub_count_text, scrub_sql
 from marquee.plans.specs import FOLDER_ROUTES
-from marquee.sources.crawl import OK, parse_crawl, parsed_document
+from marquee.sources.crawl import OK, parse_crawl
 
 COUNT_FIELD = r"(_counts|_count)$|^(sp_plays|play_amount|today_piaofang|total_piaofang)$"
 
@@ -61,26 +61,27 @@ def count_parse_audit(crawl: DataFrame) -> DataFrame:
     Fields are found in the data itself: each kept object's keys are listed, so a new count
     field shows up without changing the job. The four numbers add up to the kept lines.
     """
-    parsed = parse_crawl(crawl.select("line_id", "folder", "dt", "line"), [], keep_line=True)
-    kept = parsed.where(F.col("status") == OK).select("folder", "site", parsed_document(F.col("line")).alias("_doc"))
-    totals = kept.groupBy("folder", "site").agg(F.count(F.lit(1)).alias("_lines"))
-    entries = F.map_entries(F.col("_doc").cast("map<string,variant>"))
-    pairs = kept.select("folder", "site", F.explode(entries).alias("_e")).select(
+    kept = parse_crawl(crawl.select("folder", "line"), [], keep_document=True).where(F.col("status") == OK)
+    entries = F.map_entries(F.col("document").cast("map<string,variant>"))
+    # One entry without a key stands for the line itself, so the same aggregate counts the lines.
+    marked = F.concat(F.array(F.lit(None)), entries)
+    pairs = kept.select("folder", "site", F.explode(marked).alias("_e")).select(
         "folder", "site", F.col("_e.key").alias("field"), F.col("_e.value").alias("value")
     )
-    counts = pairs.where(F.col("field").rlike(COUNT_FIELD))
+    counts = pairs.where(F.col("field").isNull() | F.col("field").rlike(COUNT_FIELD))
     text = missing(F.col("value").cast("string"))
     s = scrub_count_text(text)
     state = (F.when(s.isNull() | (s == ""), F.lit("blank"))
              .when(parse_count_text(s).isNotNull(), F.lit("parsed"))
              .otherwise(F.lit("failed")))
     per = counts.groupBy("folder", "site", "field").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.count(F.when(state == "blank", 1)).alias("blank"),
         F.count(F.when(state == "parsed", 1)).alias("parsed"),
         F.count(F.when(state == "failed", 1)).alias("failed"),
     )
-    out = per.join(totals, ["folder", "site"])
-    return out.select(
+    lines = F.max(F.when(F.col("field").isNull(), F.col("_n"))).over(Window.partitionBy("folder", "site"))
+    return per.withColumn("_lines", lines).where(F.col("field").isNotNull()).select(
         "folder", "site", "field",
         (F.col("_lines") - F.col("blank") - F.col("parsed") - F.col("failed")).alias("absent"),
         "blank", "parsed", "failed",

@@ -1,7 +1,7 @@
 """The scheduled monthly run: every crawl table from one shared parse of the crawl.
 
-The crawl is parsed once, with the union of the keys all jobs read, and written as a table in the
-run's folder. That table cuts the lineage: each job reads it instead of re-parsing the JSON, and an
+The crawl is parsed once, with the union of the keys all jobs read, and written as a table of the
+run. That table cuts the lineage: each job reads it instead of re-parsing the JSON, and an
 executor lost later recomputes from it, not from the raw lines. Bad lines go to a quarantine table
 with their text. Each job then replaces, month by month, the partitions it writes, so a job that
 fails part way leaves the months it has not reached as they were.
@@ -9,32 +9,41 @@ fails part way leaves the months it has not reached as they were.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans import specs
 from marquee.plans import tables as jobs
+from marquee.session import scratch_path
 from marquee.sources.crawl import BAD_JSON, parse_crawl
-from marquee.sources.sinks import read_partitioned, replace_snapshot
+from marquee.sources.sinks import replace_snapshot
 
-MONTHLY_JOBS = ["songs", "artist_profiles", "albums", "music_videos", "movies", "tv_series", "variety_shows",
-                "episodes", "best_episodes", "concerts", "box_office", "social_accounts", "popularity_index"]
+# The monthly tables and the crawl folder each is made from.
+FOLDERS = {
+    "songs": "gequ", "artist_profiles": "artist", "albums": "album", "music_videos": "mv", "movies": "movie",
+    "tv_series": "tv", "variety_shows": "media_show", "episodes": "media_sp", "best_episodes": "media_sp",
+    "concerts": "concert", "box_office": "piaofang", "social_accounts": "weibotieba", "popularity_index": "index_mark",
+}
+MONTHLY_JOBS = list(FOLDERS)
 
 
-def all_keys() -> list[str]:
-    keys: list[str] = []
-    for spec in specs.CRAWL_SPECS.values():
-        keys += spec.keys
-    keys += specs.INDEX_KEYS
+def keys_of(folders: list[str]) -> list[str]:
+    """Every key that the jobs of the given folders read."""
+    keys = [k for spec in specs.CRAWL_SPECS.values() if spec.folder in folders for k in spec.keys]
+    if "index_mark" in folders:
+        keys += specs.INDEX_KEYS
     return list(dict.fromkeys(k for k in keys if k != "site_name"))
 
 
-def shared_parse(crawl: DataFrame, out: str) -> DataFrame:
-    """Parse every line once and store it; the raw text is kept only for bad lines."""
-    parsed = parse_crawl(crawl, all_keys(), keep_line=True)
+def shared_parse(crawl: DataFrame, folders: list[str], path: str) -> DataFrame:
+    """Parse every line once and store it by folder, so each job reads its own part; the raw text is
+    kept only for bad lines."""
+    parsed = parse_crawl(crawl, keys_of(folders), keep_line=True)
     parsed = parsed.withColumn("line", F.when(F.col("status") == BAD_JSON, F.col("line")))
-    parsed.write.mode("overwrite").parquet(f"{out}/_parsed")
-    return parsed.sparkSession.read.parquet(f"{out}/_parsed")
+    parsed.write.partitionBy("folder").parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def partition_rows(spark, path: str, levels: list[str]) -> DataFrame:
@@ -44,14 +53,16 @@ def partition_rows(spark, path: str, levels: list[str]) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFrame, out: str) -> DataFrame:
-    """Write the thirteen monthly tables and the quarantine under ``out``; return the rows written
-    per (job, dt, product)."""
+def write_tables(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFrame, out: str, names: list[str],
+                 quarantine: str = "quarantine", run_date: str | None = None) -> None:
+    """Write the named monthly tables under ``out``, and the bad lines of their folders to its table
+    ``quarantine``. Months that the crawl holds are replaced whole. ``run_date`` stamps the episodes."""
     spark = crawl.sparkSession
-    parsed = shared_parse(crawl, out)
+    folders = sorted({FOLDERS[name] for name in names})
+    parsed = shared_parse(crawl.where(F.col("folder").isin(folders)), folders, scratch_path(spark, "parsed"))
     bad = parsed.where(F.col("status") == BAD_JSON).select("line_id", "folder", "dt", "fetched_at",
                                                             F.col("status").alias("reason"), "line")
-    replace_snapshot(bad, f"{out}/quarantine", inner=())
+    replace_snapshot(bad, f"{out}/{quarantine}", inner=())
     rows = parsed.drop("line")
     # The alias indexes are small dimensions; each is built once for the run and shared by every
     # job that resolves names.
@@ -66,30 +77,33 @@ def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFra
         "movies": lambda: jobs.movies(rows),
         "tv_series": lambda: jobs.tv_series(rows),
         "variety_shows": lambda: jobs.variety_shows(rows),
-        "episodes": lambda: jobs.episodes(rows),
+        "episodes": lambda: jobs.episodes(rows, run_date),
+        "best_episodes": lambda: jobs.best_episodes(rows, run_date),
         "concerts": lambda: jobs.concerts(rows),
         "box_office": lambda: jobs.box_office(rows),
         "social_accounts": lambda: jobs.social_accounts(rows, forum_aliases),
     }
-    counts = []
-    for name in MONTHLY_JOBS:
-        path = f"{out}/{name}"
+    for name in names:
         if name == "popularity_index":
-            replace_snapshot(jobs.popularity_index(rows), path, level="event_day", inner=())
-            written = partition_rows(spark, path, ["event_day"]).select(
-                F.col("event_day").alias("dt"), F.lit(None).cast("string").alias("product")
-            )
+            replace_snapshot(jobs.popularity_index(rows), f"{out}/{name}", level="event_day", inner=())
         else:
-            if name == "best_episodes":
-                episodes_table = read_partitioned(spark, f"{out}/episodes")
-                df = jobs.best_episodes_of(episodes_table)
-            else:
-                df = builders[name]()
-            replace_snapshot(df, path)
-            written = partition_rows(spark, path, ["dt", "product"])
+            # Database rows may join the table later, beside the crawled ones of a month and product.
+            rows_of = builders[name]().withColumn("source", F.lit("crawl"))
+            replace_snapshot(rows_of, f"{out}/{name}", inner=("product", "source"))
+    artist_index.unpersist()
+    forum_index.unpersist()
+
+
+def run_crawl_month(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFrame, out: str) -> DataFrame:
+    """Write the thirteen monthly tables and the quarantine under ``out``; return the rows written
+    per (job, dt, product)."""
+    write_tables(crawl, aliases, forum_aliases, out, MONTHLY_JOBS)
+    counts = []
+    for name in MONTHLY_JOBS:
+        indexed = name == "popularity_index"
+        written = partition_rows(crawl.sparkSession, f"{out}/{name}", ["event_day"] if indexed else ["dt", "product"])
+        if indexed:
+            written = written.select(F.col("event_day").alias("dt"), F.lit(None).cast("string").alias("product"))
         counts.append(written.groupBy("dt", "product").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("job"), "dt", "product", "rows"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)

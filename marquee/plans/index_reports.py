@@ -107,27 +107,6 @@ def latest_order(fetched_at: Column, line_id: Column) -> Column:
     return F.struct(fetched_at.isNotNull().alias("known"), fetched_at.alias("at"), line_id.alias("line"))
 
 
-def index_current_records(index_rows: DataFrame) -> DataFrame:
-    """The current record per (site, artist): the latest fetched, ties to the highest line id."""
-    rows = index_rows.where(F.col("artist_title").isNotNull()).select(
-        "site_id", "artist_title", "line_id", "fetched_at",
-        F.size("zhishu_time").cast("int").alias("points"),
-        F.try_element_at(F.col("zhishu_time"), F.lit(-1)).getField("day").alias("last_day"),
-    )
-    return latest_per_key(rows, ["site_id", "artist_title"], latest_order(F.col("fetched_at"), F.col("line_id")))
-
-
-def latest_per_key(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """One row per key: the one with the largest ``order``, chosen by an aggregate that combines
-    in each task before the shuffle."""
-    payload = F.struct(*[F.col(c) for c in rows.columns])
-    return rows.groupBy(*keys).agg(F.max_by(payload, order).alias("_w")).select("_w.*")
-
-
-def month_of(dt: Column) -> Column:
-    return F.date_format(dt_to_date(dt), "yyyy-MM")
-
-
 def popularity_forecast(daily: DataFrame, horizon: int = 14, history: int = 56) -> DataFrame:
     """Forecast each (site, artist) total index for ``horizon`` days after its last known day.
 

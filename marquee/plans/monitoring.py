@@ -8,10 +8,11 @@ hot site, month or name never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import java_trim, scrub_name
+from marquee.session import cut_lineage
 
 PERSON_KEYS = ["artist_name", "stars_name", "find_name", "host"]
 PERSON_LIST_KEYS = ["performer", "primary_stars", "masterstar"]
@@ -53,16 +54,9 @@ def heavy_hitters(values: DataFrame, share: float = 0.01) -> DataFrame:
     """Names holding at least ``share`` of all values, with their counts.
 
     Counts are exact: the per-name count is a partial aggregate that combines inside each task, so
-    a name with a third of all values is one row per task before the shuffle. The total is one
-    number brought to the driver to set the threshold.
+    a name with a third of all values is one row per task before the shuffle. They are stored once;
+    the total that sets the threshold is their sum.
     """
-    counts = values.groupBy("name_key").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = values.agg(F.count(F.lit(1))).first()[0] or 0
+    counts = cut_lineage(values.groupBy("name_key").agg(F.count(F.lit(1)).alias("approx_count")))
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
     return counts.where(F.col("approx_count") >= F.lit(share * total))
-
-
-def keys_present(keys: list[str]) -> Column:
-    out = F.lit(False)
-    for k in keys:
-        out = out | F.col(k).isNotNull()
-    return out

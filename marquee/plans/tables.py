@@ -177,12 +177,10 @@ def social_accounts(crawl: DataFrame, forum_aliases: DataFrame) -> DataFrame:
     """Microblog and forum counts; forum names resolve through the forum alias table, microblog
     rows are always displayed."""
     rows = conformed(crawl, specs.SOCIAL)
-    forum = rows.where(F.col("product") == "tieba")
-    weibo = rows.where(F.col("product") == "weibo")
-    index = alias_index(forum_aliases, include_canonical=False)
-    resolved = resolve_artists(forum, index)
-    weibo = weibo.withColumns({"isdisplay": F.lit(1).cast("int"), "artist_note": F.lit(None).cast("string")})
-    return _order(resolved.unionByName(weibo), specs.SOCIAL, resolved=True)
+    forum = F.col("product") == "tieba"
+    resolved = resolve_artists(rows, alias_index(forum_aliases, include_canonical=False), asked=forum)
+    return _order(resolved.withColumn("isdisplay", F.when(forum, F.col("isdisplay")).otherwise(1)), specs.SOCIAL,
+                  resolved=True)
 
 
 def popularity_index(crawl: DataFrame, with_fetch: bool = False) -> DataFrame:

@@ -33,12 +33,13 @@ def field_text(doc: Column, key: str) -> Column:
     return F.try_variant_get(doc, f"$.{key}", "string")
 
 
-def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False) -> DataFrame:
+def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False,
+                keep_document: bool = False) -> DataFrame:
     """Parse lines once; return metadata, ``status``, ``site`` and one raw text column per key.
 
     ``status`` is ``ok`` for an object with a non-blank ``site_name``, ``no_site`` for an object
     without one and ``bad_json`` for everything else. Raw columns already have the blank check
-    applied, so ``[""]`` and JSON null are null.
+    applied, so ``[""]`` and JSON null are null. ``keep_document`` adds the parsed object as ``document``.
     """
     keys = list(dict.fromkeys(keys))
     meta = [c for c in META if c in lines.columns]
@@ -51,6 +52,8 @@ def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False)
         .otherwise(F.lit(OK))
     )
     fields = [missing(field_text(F.col("_doc"), k)).alias(k) for k in keys if k != "site_name"]
+    if keep_document:
+        fields.append(F.col("_doc").alias("document"))
     # The parsed values leave through a one-row generator. Filters on them (status, site, any key)
     # then stay above it instead of being pushed down as copies of the parse, so each line is parsed
     # exactly once, after the scan's rows have been spread over the task slots.

@@ -15,11 +15,6 @@ from marquee.session import scratch_path
 from marquee.sources.keyed import filesystem
 
 
-def write_by_product(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("dt", "product")) -> None:
-    """Fan rows out to one folder per partition value in a single pass (appending)."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("dt", "product")) -> None:
     """Replace exactly the partitions present in ``df`` and leave every other one as it is."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,12 +87,6 @@ def publish_table(spark: SparkSession, table: str, path: str, schema: StructType
     spark.catalog.refreshTable(table)
 
 
-def add_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
-    """Register one partition by its values; an existing one is left as it is."""
-    inner = ", ".join(f"`{k}`='{v}'" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({inner})")
-
-
 def listed_partitions(spark: SparkSession, table: str) -> DataFrame:
     """The partitions the catalog lists for ``table`` (``dt``, ``product``) with their row counts."""
     listed = spark.sql(f"SHOW PARTITIONS {table}")
