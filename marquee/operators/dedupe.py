@@ -30,9 +30,11 @@ def pick_survivor(df: DataFrame, keys: list[str], rank: list[Column], payload: l
 
     The key columns come from the grouping itself, so a filter on them reaches the scan."""
     order = F.struct(*rank, *nulls_last_key(payload))
-    row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+    # A streaming aggregation cannot hand its keys on under their own names; its rows carry them.
+    outside = [] if df.isStreaming else keys
+    row = F.struct(*[F.col(c) for c in df.columns if c not in outside])
     agg = df.groupBy(*keys).agg(F.min_by(row, order).alias("_w"))
-    return agg.select(*[F.col(c) if c in keys else F.col("_w")[c].alias(c) for c in df.columns])
+    return agg.select(*[F.col(c) if c in outside else F.col("_w")[c].alias(c) for c in df.columns])
 
 
 def score_of(cols: list[str]) -> Column:
