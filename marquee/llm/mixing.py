@@ -2,15 +2,17 @@
 
 Documents fall into cells by source, language and topic, weighted by their tokens. Raking scales
 the cells in turn until the token shares of every source, every language and every topic meet their
-targets together. Each document is then kept with its cell's weight as probability, scaled so that
-the largest is 1. The draw is a hash of the row, so a retried task draws the same again.
+targets together. The size of the mix is a stated share of all tokens, whatever the scarcest cell
+holds: each document comes as often as its cell's weight times that share says, in whole copies and
+one more drawn with the rest as probability. The draw is a hash of the row, so a retried task draws
+the same again.
 
 Only the table of cells reaches the driver, and its size is bounded: each axis names its largest
 values and pools the others. All rows count towards the cells, and all are drawn.
 
 Defined cases: null, unlisted and pooled values of an axis share one cell value, null; documents
-without tokens follow their cell like all others; repeated rows share one draw; an empty table
-gives an empty result. Targets for absent values are left out and the rest is scaled up.
+without tokens follow their cell, but are never repeated; repeated rows share one draw; an empty
+table gives an empty result. Targets for absent values are left out and the rest is scaled up.
 """
 
 from __future__ import annotations
@@ -89,12 +91,13 @@ def target_shares(values: list, tokens: np.ndarray, wanted: Mapping | None, temp
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
                   lang: str = "lang", targets: Mapping[str, Mapping] | None = None, temper: float = 0.5,
-                  topics: Mapping[str, str] = TOPIC_WORDS, keep_rows: bool = False) -> DataFrame:
-    """Every document's cell, weight, probability and draw.
+                  topics: Mapping[str, str] = TOPIC_WORDS, share: float = 1.0, keep_rows: bool = False) -> DataFrame:
+    """Every document's cell, weight, probability of being kept, and number of copies in the mix.
 
     ``targets`` maps an axis (``source``, ``lang``, ``topic``) to wanted shares per value, with
     ``None`` naming the pooled rest; an axis without targets is flattened by the power ``temper``.
-    Returns ``doc_id, source, lang, topic, n_tokens, weight, probability, kept``, and with
+    ``share`` is the size of the mix in tokens, as a share of those in ``docs``.
+    Returns ``doc_id, source, lang, topic, n_tokens, weight, probability, kept, copies``, and with
     ``keep_rows`` also the whole input row as the struct ``row``.
     """
     spark = docs.sparkSession
@@ -118,18 +121,21 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", s
     rows = rows.withColumns(cell)
     cells = rows.groupBy(*cell).agg(F.sum("n_tokens").alias("n")).collect()
     weights = cell_weights(cells, targets or {}, temper)
-    schema = ", ".join(f"_w{axis} string" for axis in AXES) + ", weight double, probability double"
+    schema = ", ".join(f"_w{axis} string" for axis in AXES) + ", weight double"
     table = F.broadcast(spark.createDataFrame(weights, schema))
     same = [F.col(f"_{axis}").cast("string").eqNullSafe(F.col(f"_w{axis}")) for axis in AXES]
     drawn = F.shiftrightunsigned(F.col("_draw"), 11) / F.lit(float(1 << 53))
-    return rows.join(table, same[0] & same[1] & same[2], "left").select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability",
-        (drawn < F.col("probability")).alias("kept"), *(["row"] if keep_rows else []),
+    wanted = F.col("weight") * F.lit(float(share))
+    copies = F.floor(wanted) + (drawn < wanted - F.floor(wanted)).cast("long")
+    return rows.join(table, same[0] & same[1] & same[2], "left").withColumn(
+        "copies", F.when(F.col("n_tokens") > 0, copies).otherwise(F.least(copies, F.lit(1)))).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "weight", F.least(wanted, F.lit(1.0)).alias("probability"),
+        (F.col("copies") > 0).alias("kept"), "copies", *(["row"] if keep_rows else []),
     )
 
 
 def cell_weights(cells: list, targets: Mapping[str, Mapping], temper: float) -> list[tuple]:
-    """Raked weight and keeping probability of every cell ``(source, lang, topic, tokens)``."""
+    """Raked weight of every cell ``(source, lang, topic, tokens)``."""
     if not cells:
         return []
     tokens = np.array([c[3] for c in cells], dtype=float)
@@ -141,11 +147,13 @@ def cell_weights(cells: list, targets: Mapping[str, Mapping], temper: float) ->
         codes.append(code)
         shares.append(target_shares(values, np.bincount(code, tokens, len(values)), targets.get(axis), temper))
     weights = rake(tokens, np.array(codes), shares)
-    most = weights[tokens > 0].max(initial=0) or 1.0
     text = lambda v: None if v is None else str(v)
-    return [(*map(text, c[:3]), float(w), float(min(1.0, w / most))) for c, w in zip(cells, weights, strict=True)]
+    return [(*map(text, c[:3]), float(w)) for c, w in zip(cells, weights, strict=True)]
 
 
 def mixed_rows(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the draw keeps, with the columns of ``docs``."""
-    return mix_documents(docs, keep_rows=True, **options).where("kept").select("row.*")
+    """The documents of the mix, each as often as it was drawn, with the columns of ``docs``."""
+    drawn = mix_documents(docs, keep_rows=True, **options)
+    # A scarce value's documents may all stand in one file, so their further copies are dealt anew.
+    more = drawn.where("copies > 1").select("row", F.explode(F.sequence(F.lit(2).cast("long"), "copies"))).hint("rebalance")
+    return drawn.where("kept").select("row.*").unionAll(more.select("row.*"))
