@@ -22,8 +22,18 @@ from marquee.llm.text import SOLID, bind, count_of, whole, words_of
 SYMBOLS = r"[#*$%&|<>]"
 DECORATION = r"[#*$%&|<>!]"
 MENU_MARKS = "[|»›•·]"
-SENTENCE_MARKS = "[.!?…:;。！？：；]"
-STUTTER = r"(?<!\S)(\S++)(?:\s\1){3}(?!\S)"
+#: Quotation marks in pairs («a», »a«, »a», ‹a›, ›a‹, ›a›) and the dot inside a word, as in Catalan.
+QUOTED = (
+    r"«([^«»]*)»|»([^«»]*)«|(?<!\S)»(?=\S)([^«»]*)(?<=\S)»|"
+    r"‹([^‹›]*)›|›([^‹›]*)‹|(?<!\S)›(?=\S)([^‹›]*)(?<=\S)›|(?<=\p{L})·(?=\p{L})"
+)
+SENTENCE_MARKS = "[.!?…:;。！？：；؟؛۔]"
+#: Letters of scripts that end sentences with other marks or with none, such as Devanagari and Thai.
+UNMARKED_LETTERS = (
+    r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{IsArabic}\p{IsHebrew}\p{IsGeorgian}"
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsInherited}\p{IsCommon}]]"
+)
+STUTTER = r"(?<!\S)(\S++)(?:\s\1(?!\S)){3,}+"
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|privacy policy|terms of (use|service)|cookie (policy|settings)|"
     r"accept (all )?cookies|enable javascript|subscribe to our newsletter|sign up for our newsletter|"
@@ -33,19 +43,23 @@ BOILERPLATE = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Thresholds of the line and document rules.
+    """Thresholds of the line and document rules. Shares of a line are shares of its characters, which
+    also measure texts written without spaces.
 
     ``min_words``, ``max_repeat_pct``: base rules on the whole text. ``menu_marks``: separators
-    that make a line a menu. ``max_marked_pct``: share of a line's characters that may be symbols
-    or exclamation marks. ``open_line``: a line without any sentence mark fails from this many
-    characters on; shorter ones pass as headings. ``max_lost_pct``: share of the text that cuts may
-    take.
+    that make a line a menu, where they are more than ``max_menu_pct`` of it. ``max_marked_pct``:
+    share of a line that may be symbols or exclamation marks. ``max_filler_pct``: share that may be
+    one word said over and over, or boilerplate. ``open_line``: a line without any sentence mark
+    fails from this many characters on, if its script uses such marks; shorter ones pass as
+    headings. ``max_lost_pct``: share of the text that cuts may take.
     """
 
     min_words: int = 20
     max_repeat_pct: int = 30
     menu_marks: int = 3
+    max_menu_pct: int = 2
     max_marked_pct: int = 8
+    max_filler_pct: int = 20
     open_line: int = 80
     max_lost_pct: int = 40
 
@@ -82,13 +96,28 @@ def repeated_word_count(words: Column) -> Column:
     return F.when(F.size(words) > 8, counted).otherwise(0).cast("long")
 
 
+def is_menu(line: Column, rules: QualityRules) -> Column:
+    """True where separators part the line into short items; quotation marks in pairs are none."""
+    many = lambda marks: (marks >= rules.menu_marks) & (marks * 100 > F.length(line) * rules.max_menu_pct)
+    # Few lines hold enough marks at all, so only those are read again without their quotations.
+    return many(count_of(line, MENU_MARKS)) & bind(
+        count_of(F.regexp_replace(line, QUOTED, "$1$2$3$4$5$6"), MENU_MARKS), many)
+
+
+def mostly(line: Column, pattern: str, rules: QualityRules) -> Column:
+    """True where matches of ``pattern`` take more of the line than filler may."""
+    rest = F.length(F.regexp_replace(line, pattern, ""))
+    return line.rlike(pattern) & ((F.length(line) - rest) * 100 > F.length(line) * rules.max_filler_pct)
+
+
 def line_fails(line: Column, rules: QualityRules) -> Column:
     """True for a line that is a menu, decoration, shouting, stuttering, boilerplate or no sentence."""
     return bind(count_of(line, DECORATION), lambda marks: (
         (marks >= 3) & (marks * 100 > F.length(line) * rules.max_marked_pct)
-    )) | (count_of(line, MENU_MARKS) >= rules.menu_marks) | (
+    )) | is_menu(line, rules) | (
         (F.length(line) >= rules.open_line) & ~line.rlike(SENTENCE_MARKS)
-    ) | line.rlike(STUTTER) | line.rlike(BOILERPLATE)
+        & (count_of(line, UNMARKED_LETTERS) * 2 < F.length(line))
+    ) | mostly(line, STUTTER, rules) | mostly(line, BOILERPLATE, rules)
 
 
 def judged_lines(text: Column, rules: QualityRules) -> Column:

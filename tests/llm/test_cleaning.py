@@ -43,6 +43,28 @@ def test_failing_lines_are_cut_and_lossy_documents_dropped(spark):
     assert clean_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_clean_lines_of_any_length_and_script_stay(spark):
+    prose = " ".join(f"In year {i} the boat came home after a storm and the crew went ashore to rest." for i in range(12))
+    clean = [
+        "« Bonjour », dit la voisine en ouvrant la porte. « Il pleut », répondit-il. « Entrez donc », dit-elle alors.",
+        "»Guten Tag«, sagte sie. »Es regnet«, sagte er. »Dann komm herein«, rief sie aus der Küche.",
+        "»Hei», sanoi hän. »Sataa», vastasi mies. »Tule sisään», huusi nainen keittiöstä.",
+        "La col·lecció del col·legi és excel·lent, i la novel·la és la més il·lustrada de totes.",
+        prose + " The museum has a privacy policy. " + prose,
+        prose + " She said no no no no and left. " + prose,
+        "नदी रात में धीरे धीरे बढ़ी और किनारे पर किसी ने उसे आते हुए नहीं देखा था। सुबह होते ही सब लोग नाव लेकर घर लौट आए।",
+        "แม่น้ำค่อยๆเพิ่มขึ้นในเวลากลางคืนและไม่มีใครบนฝั่งเห็นมันมาก่อนจนกระทั่งรุ่งเช้าเมื่อเรือทุกลำกลับถึงบ้าน",
+    ]
+    failing = [
+        "Home » News » Contact » Login", "Accueil · Photos · Contact · Aide", "Home|News|Shop|Login",
+        "Read our privacy policy and terms of use.", "no no no no north.",
+        "a line of plain words that runs on and on without any mark that would end a sentence in it",
+    ]
+    df = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(clean + failing)], SCHEMA)
+    cut = {r.doc_id: r.n_cut_lines for r in quality_report(df).collect()}
+    assert [i for i, n in sorted(cut.items()) if n] == list(range(len(clean), len(clean) + len(failing)))
+
+
 def test_grammar_weakens_after_negation_and_strengthens_after_a_target():
     following, factor = composed()
     assert factor[0][1] == 1.0
