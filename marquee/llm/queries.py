@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_model, licenses, mixing, near_dedup, neighbours, pieces, quality, sharding, toxicity
+from marquee.llm import archives, language_model, licenses, mixing, near_dedup, neighbours, pieces, quality, sharding, toxicity
+from marquee.session import scratch_path
 from marquee.sources.tables import load_table
 
 
@@ -62,3 +63,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight and draw in a mix flattened over sources, languages and topics."""
     return mixing.mix_documents(load_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and listed again from the records read back."""
+    packages = archives.write_packages(load_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    return archives.read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
