@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,8 @@ def dt_to_date(dt: Column) -> Column:
 def previous_month_stamp(dt: Column) -> Column:
     """``yyyyMMdd`` of the first day of the month before a ``yyyyMMdd`` stamp."""
     return month_start(F.add_months(dt_to_date(dt), -1))
+
+
+def day_before(date: str) -> str:
+    """``yyyyMMdd`` of the day before a ``yyyy-MM-dd`` date."""
+    return (datetime.date.fromisoformat(date) - datetime.timedelta(days=1)).strftime("%Y%m%d")

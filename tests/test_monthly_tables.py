@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee import catalog, monthly
 from marquee.plans import audits, monitoring
 from marquee.plans import tables as jobs
+from marquee.sources import warehouse
 
 LINES = "line_id long, folder string, dt string, fetched_at timestamp_ntz, line string"
 ALIASES = "id long, platform string, artistname string, remark string"
@@ -20,20 +22,26 @@ def lines_of(spark, *rows):
     return spark.createDataFrame([(i, folder, "20170301", WHEN, text) for i, (folder, text) in enumerate(rows)], LINES)
 
 
-def test_backfill_rerun_keeps_crawled_rows(spark, small_tables, tmp_path):
+def stored(spark, out, table, columns="source string"):
+    return warehouse.read_table(spark, str(out), table, StructType.fromDDL(columns))
+
+
+def test_backfill_and_crawl_reruns_keep_each_others_rows(spark, small_tables, tmp_path):
     out = str(tmp_path / "tables")
     crawled = monthly.tv_series(spark, small_tables, out).count()
     filled = monthly.backfill_tv_series(spark, small_tables, out).count()
     assert monthly.backfill_tv_series(spark, small_tables, out).count() == filled > 0
-    whole = spark.read.parquet(f"{out}/tv_series").groupBy("source").count()
+    assert monthly.tv_series(spark, small_tables, out).count() == crawled
+    whole = stored(spark, out, "tv_series").groupBy("source").count()
     assert {r["source"]: r["count"] for r in whole.collect()} == {"crawl": crawled, "database": filled}
     bad = audits.crawl_intake(catalog.crawl(spark, small_tables)).where("folder = 'tv' and status = 'bad_json'").count()
-    assert spark.read.schema("line string").parquet(f"{out}/tv_series_quarantine").where("line is not null").count() == bad
+    assert stored(spark, out, "tv_series_quarantine", "line string").where("line is not null").count() == bad
 
 
 def test_intake_quarantines_bad_lines_with_their_text(spark, small_tables, tmp_path):
     got = monthly.crawl_intake(spark, small_tables, str(tmp_path))
-    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert got.columns == ["line_id", "folder", "dt", "status", "site", "routed"]
+    bad = stored(spark, tmp_path, "quarantine", "line string")
     assert bad.count() == got.where("status = 'bad_json'").count() > 0
     assert bad.where("line is null").count() == 0
 
