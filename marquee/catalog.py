@@ -17,11 +17,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.functions.sites import decode_site_ids
 from marquee.functions.text import java_trim
-from marquee.operators.graph import component_sizes, connected_components, star_edges
+from marquee.operators.graph import component_sizes, connected_components, influence, star_edges
 from marquee.operators.resolve import alias_entries, build_alias_index, exact_alias_map, recanonicalize
-from marquee.plans import audits, backfill, index_reports, monitoring, reports, specs
+from marquee.plans import audits, backfill, index_reports, monitoring, reports, specs, works
 from marquee.plans import tables as jobs
-from marquee.plans.batch import run_crawl_month
+from marquee.plans.batch import run_crawl_month, table_rows
 from marquee.session import scratch_path
 from marquee.sources import keyed, sinks
 from marquee.sources.crawl import parse_crawl
@@ -455,6 +455,39 @@ def crawl_month_run(spark: SparkSession, tables: str, out: str | None = None) ->
     return run_crawl_month(crawl(spark, tables), artist_alias(spark, tables), forum_alias(spark, tables), out)
 
 
+# ------------------------------------------------------------------ works and partners of artists
+
+
+def _monthly_rows(spark: SparkSession, tables: str, names: list[str]) -> dict[str, DataFrame]:
+    """The rows of several monthly tables from one parse."""
+    return table_rows(crawl(spark, tables), artist_alias(spark, tables), forum_alias(spark, tables), names)
+
+
+def artist_works(spark: SparkSession, tables: str) -> DataFrame:
+    rows = _monthly_rows(spark, tables, [*works.NAMED_TABLES, *works.LISTED_TABLES])
+    return works.artist_works(rows, _shared_index(spark, tables))
+
+
+def collaboration_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """Listed artists scored by their influence among those they share films, series and concerts with."""
+    links = works.shared_works(_monthly_rows(spark, tables, list(works.SHARED_TABLES)), _shared_index(spark, tables))
+    return influence(links).withColumnRenamed("node", "artist_name")
+
+
+def event_index_lift(spark: SparkSession, tables: str) -> DataFrame:
+    rows = _monthly_rows(spark, tables, ["concerts", "movies", "popularity_index"])
+    daily = index_reports.index_daily_series(rows["popularity_index"])
+    return works.event_index_lift(rows["concerts"], rows["movies"], daily, _shared_index(spark, tables))
+
+
+def film_master_records(spark: SparkSession, tables: str) -> DataFrame:
+    """One record per film from video sites, database copies and box office."""
+    rows = _monthly_rows(spark, tables, ["movies", "box_office"])
+    path = scratch_path(spark, "films")
+    works.film_sources(rows["movies"], backfill_movies(spark, tables), rows["box_office"]).write.parquet(path)
+    return works.film_master_records(spark.read.parquet(path))
+
+
 # ------------------------------------------------------------------ forecasts
 
 

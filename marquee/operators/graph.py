@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_dir
+from marquee.session import checkpoint_dir, scratch_path
 
 
 def star_edges(df: DataFrame, members: Column) -> DataFrame:
@@ -71,3 +71,40 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     """Add ``size``, the number of nodes in each node's component."""
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component")
+
+
+def influence(links: DataFrame, damping: float = 0.85, error: float = 0.001) -> DataFrame:
+    """Rank nodes by a walk that follows weighted links: ``node, partners, shared, score``.
+
+    ``links`` has ``src, dst, weight`` in both directions. With probability ``damping`` the walk goes to
+    a partner, drawn by the links' weights, else to any node; the scores add up to 1. Scores divided by
+    their node's weight solve a symmetric system, on which Chebyshev's iteration closes in about twice
+    as fast as repeated walking. A step's remainder bounds the distance to the exact solution, and the
+    loop ends when each score is proven to lie within the relative ``error``.
+    """
+    spark = links.sparkSession
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    links = kept(links, "links")
+    nodes = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("partners"), F.sum("weight").alias("shared"))
+    count, weight = nodes.agg(F.count(F.lit(1)), F.sum("shared")).first()
+    if not count:
+        return nodes.withColumn("score", F.lit(0.0))
+    start = F.lit(1.0 / weight)
+    state = kept(nodes.withColumns({"value": start, "before": start}), "influence")
+    omega, first = 1.0, True
+    while True:
+        passed = links.join(state.select(F.col("node").alias("src"), "value"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("weight") * F.col("value")).alias("_in"))
+        walked = (1 - damping) / count / F.col("shared") + damping * F.col("_in") / F.col("shared")
+        state = kept(state.join(passed, "node").select(
+            "node", "partners", "shared", F.abs(walked - F.col("value")).alias("rest"), F.col("value").alias("before"),
+            (omega * (walked - F.col("before")) + F.col("before")).alias("value")), "influence")
+        rest, least = state.agg(F.max("rest"), F.min("before")).first()
+        if rest / (1 - damping) <= error / 2 * least:
+            return state.select("node", "partners", "shared", (F.col("before") * F.col("shared")).alias("score"))
+        omega, first = 1 / (1 - damping ** 2 / 2) if first else 1 / (1 - damping ** 2 * omega / 4), False
