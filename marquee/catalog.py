@@ -19,7 +19,7 @@ from marquee.functions.sites import decode_site_ids
 from marquee.functions.text import java_trim
 from marquee.operators.graph import component_sizes, connected_components, influence, star_edges
 from marquee.operators.resolve import alias_entries, build_alias_index, exact_alias_map, recanonicalize
-from marquee.plans import audits, backfill, index_reports, monitoring, reports, specs, works
+from marquee.plans import alias_decisions, audits, backfill, index_reports, monitoring, reports, specs, works
 from marquee.plans import tables as jobs
 from marquee.plans.batch import run_crawl_month, table_rows
 from marquee.session import scratch_path
@@ -560,6 +560,18 @@ def unmatched_name_suggestions(spark: SparkSession, tables: str) -> DataFrame:
     return suggest(unmatched, index)
 
 
+def alias_curation_apply(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Merge accepted name decisions into the alias table, written to the new folder ``out``, and return
+    the rows of the artist tables that they newly resolve."""
+    aliases, index = artist_alias(spark, tables), _shared_index(spark, tables)
+    path = out or scratch_path(spark, "extended_aliases")
+    accepted = alias_decisions.accepted_aliases(load_table(spark, tables, "alias_decisions"), index).persist()
+    alias_decisions.extended_aliases(aliases, accepted).write.parquet(path)
+    names = ["songs", "artist_profiles", "albums", "music_videos"]
+    rows = _monthly_rows(spark, tables, names)
+    return alias_decisions.newly_resolved({name: rows[name] for name in names}, accepted)
+
+
 def style_tag_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Listed artists clustered by the dominant style tag of their songs and videos."""
     from marquee.plans.curation import style_tag_clusters as clusters
