@@ -34,12 +34,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.lookup import look_up
 from marquee.llm.near_dedup import stored
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 512 << 20
 STRETCH_BYTES = 4 << 20
-HOT_SHARE = 1000
 _PAGE = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -107,18 +107,12 @@ def _written(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Itera
 
 def first_copies(rows: DataFrame, least_bytes: int) -> DataFrame:
     """``rows`` with ``refers_to``: the largest page with the same content, null at that page itself."""
-    groups = stored(rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(
+    groups = stored(rows.where(F.octet_length("payload") >= least_bytes).groupBy(F.col("digest").alias("key")).agg(
         F.max("page").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "copies")
-    total = groups.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
-    # Fewer than HOT_SHARE contents can each have that share of all copies. They are looked up in a
-    # broadcast table, so the join that shuffles pages by content meets no crowded one.
-    crowded = F.col("copies") * HOT_SHARE > total
-    hot = groups.where(crowded).select("digest", F.col("first").alias("_hot"))
-    rest = groups.where(~crowded).select(F.col("digest").alias("_digest"), F.col("first").alias("_first"))
-    own = F.when(F.col("_hot").isNull(), F.col("digest")).otherwise(F.concat_ws("-", F.lit("found"), "page"))
-    joined = rows.join(F.broadcast(hot), "digest", "left").withColumn("_key", own).join(rest, F.col("_key") == F.col("_digest"), "left")
-    first = F.coalesce("_hot", "_first")
-    return joined.select(*rows.columns, F.when(first != F.coalesce("page", first - 1), first).alias("refers_to"))
+    spread = F.coalesce(F.col("page").cast("string"), F.lit("none"))
+    first = F.col("found.first")
+    return look_up(rows, F.col("digest"), groups, "copies", spread).select(
+        *rows.columns, F.when(first != F.coalesce("page", first - 1), first).alias("refers_to"))
 
 
 def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url: str = "url", html: str = "html",
@@ -255,5 +249,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     has no payload of its own, but its size and digest.
     """
     stretches = packages.select("package").mapInArrow(_stretches, "package string, at long, lengths array<long>")
-    return stretches.repartition("package", "at").mapInArrow(_records, (
+    # Rows are small here and the ranges they name are not, so the number of tasks is not left to row sizes.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stretches.repartition(tasks, "package", "at").mapInArrow(_records, (
         "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"))

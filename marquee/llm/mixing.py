@@ -7,11 +7,10 @@ holds: each document comes as often as its cell's weight times that share says,
 one more drawn with the rest as probability. The draw is a hash of the row, so a retried task draws
 the same again.
 
-Only the table of cells reaches the driver, and its size is bounded: each axis names its largest
-values and pools the others. All rows count towards the cells, and all are drawn.
+The table of cells and the factors of each axis stay in Spark, so every source has a target of its
+own, however many there are.
 
-Defined cases: null, unlisted and pooled values of an axis share one cell value, null; documents
-without tokens follow their cell, but are never repeated; repeated rows share one draw; an empty
+Defined cases: null is a value of its own on every axis; documents without tokens follow their cell, but are never repeated; repeated rows share one draw; an empty
 table gives an empty result. Targets for absent values are left out and the rest is scaled up.
 """
 
@@ -19,15 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.lookup import look_up
+from marquee.llm.near_dedup import stored
 from marquee.llm.text import bind, words_of
-from marquee.session import scratch_path
 
 AXES = ("source", "lang", "topic")
-NAMED_VALUES = {"source": 255, "lang": 31, "topic": 15}
 
 #: Words that mark a topic, in English, German, French and Spanish.
 TOPIC_WORDS = {
@@ -56,37 +54,43 @@ def topic_of(words: Column, topics: Mapping[str, str] = TOPIC_WORDS) -> Column:
     return F.when(scores.n > 0, scores.topic)
 
 
-def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], rounds: int = 200,
-         tolerance: float = 1e-9) -> np.ndarray:
-    """Cell weights whose weighted tokens meet the target share of every value on every axis.
+def target_shares(cells: DataFrame, axis: str, wanted: Mapping | None, temper: float) -> DataFrame:
+    """``value, share`` for the values of an axis: the wanted shares, or else the present ones flattened by
+    the power ``temper``."""
+    values = cells.groupBy(F.col(axis).alias("value")).agg(F.sum("tokens").alias("_n")).where("_n > 0")
+    if wanted is None:
+        raw = values.select("value", F.pow(F.col("_n").cast("double"), F.lit(temper)).alias("raw"))
+    else:
+        named = cells.sparkSession.createDataFrame(
+            [(None if v is None else str(v), float(share)) for v, share in wanted.items()], "_v string, _share double")
+        raw = values.join(named, F.col("value").eqNullSafe(F.col("_v")), "left").select("value", F.coalesce("_share", F.lit(0.0)).alias("raw"))
+    total = raw.agg(F.sum("raw")).first()[0]
+    if wanted is not None and total == 0:
+        raise ValueError("no target names a value that is present")
+    return stored(raw.select("value", (F.col("raw") / F.lit(total or 1.0)).alias("share")), "shares")
 
-    ``codes`` holds one row per axis with each cell's value number; ``targets`` one share per value.
-    """
-    weights = np.ones(len(tokens))
-    total = tokens.sum()
-    if not total:
-        return weights
-    for _ in range(rounds):
-        off = 0.0
-        for code, target in zip(codes, targets, strict=True):
-            now = np.bincount(code, weights * tokens, len(target)) / total
-            factor = np.divide(target, now, out=np.ones_like(now), where=now > 0)
-            weights *= factor[code]
-            off = max(off, float(np.abs(now - target).max()))
-        if off < tolerance:
-            break
-    return weights
 
+def rake(cells: DataFrame, shares: Mapping[str, DataFrame], rounds: int = 100, tolerance: float = 1e-7) -> DataFrame:
+    """``cells`` with the ``weight`` by which their tokens meet the target share of every value on every axis.
 
-def target_shares(values: list, tokens: np.ndarray, wanted: Mapping | None, temper: float) -> np.ndarray:
-    """Shares per value: the wanted ones, or else the present ones flattened by the power ``temper``."""
-    if wanted is None:
-        raw = tokens.astype(float) ** temper * (tokens > 0)
-    else:
-        raw = np.array([float(wanted.get(v, 0.0)) for v in values]) * (tokens > 0)
-        if not raw.sum():
-            raise ValueError("no target names a value that is present")
-    return raw / max(raw.sum(), 1e-300)
+    A round scales each axis in turn by grouped sums, so any number of values keeps its own targets.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0]
+    names, state = cells.columns, cells.withColumn("weight", F.lit(1.0))
+    for _ in range(rounds if total else 0):
+        state = state.select(*names, "weight", F.lit(0.0).alias("off"))
+        for axis, share in shares.items():
+            now = state.groupBy(F.col(axis).alias("_v")).agg((F.sum(F.col("weight") * F.col("tokens")) / total).alias("_now"))
+            factor = now.join(share, F.col("_v").eqNullSafe(F.col("value"))).select(
+                "_v", F.when(F.col("_now") > 0, F.col("share") / F.col("_now")).otherwise(1.0).alias("_by"),
+                F.abs(F.col("share") - F.col("_now")).alias("_off"))
+            state = state.join(factor, F.col(axis).eqNullSafe(F.col("_v")), "left").select(
+                *names, (F.col("weight") * F.coalesce("_by", F.lit(1.0))).alias("weight"),
+                F.greatest("off", F.coalesce("_off", F.lit(0.0))).alias("off"))
+        state = stored(state, "raked-cells")
+        if state.agg(F.max("off")).first()[0] < tolerance:
+            break
+    return state.select(*names, "weight")
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
@@ -94,63 +98,35 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", s
                   topics: Mapping[str, str] = TOPIC_WORDS, share: float = 1.0, keep_rows: bool = False) -> DataFrame:
     """Every document's cell, weight, probability of being kept, and number of copies in the mix.
 
-    ``targets`` maps an axis (``source``, ``lang``, ``topic``) to wanted shares per value, with
-    ``None`` naming the pooled rest; an axis without targets is flattened by the power ``temper``.
+    ``targets`` maps an axis (``source``, ``lang``, ``topic``) to wanted shares per value, with ``None``
+    naming the documents without one; an axis without targets is flattened by the power ``temper``.
     ``share`` is the size of the mix in tokens, as a share of those in ``docs``.
     Returns ``doc_id, source, lang, topic, n_tokens, weight, probability, kept, copies``, and with
     ``keep_rows`` also the whole input row as the struct ``row``.
     """
-    spark = docs.sparkSession
-    words = docs.select(
+    rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source).alias("source"), F.col(lang).alias("lang"),
-        words_of(F.lower(F.col(text))).alias("_words"),
         F.xxhash64(F.lit("mix"), id_col, text).alias("_draw"),
         *([F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if keep_rows else []),
+        F.inline(F.array(bind(words_of(F.lower(F.col(text))), lambda w: F.struct(
+            topic_of(w, topics).alias("topic"), F.size(w).cast("long").alias("n_tokens"))))),
     )
-    path = scratch_path(spark, "mixing")
-    words.withColumns({"topic": topic_of(F.col("_words"), topics), "n_tokens": F.size("_words").cast("long")}).drop(
-        "_words").write.parquet(path)
-    rows = spark.read.parquet(path)
-
-    cell = {}
-    for axis in AXES:
-        top = (rows.where(F.col(axis).isNotNull()).groupBy(axis).agg(F.sum("n_tokens").alias("n"))
-               .orderBy(F.desc("n"), axis).limit(NAMED_VALUES[axis]).collect())
-        named = [r[0] for r in top]
-        cell[f"_{axis}"] = F.when(F.col(axis).isin(named), F.col(axis)) if named else F.lit(None).cast("string")
-    rows = rows.withColumns(cell)
-    cells = rows.groupBy(*cell).agg(F.sum("n_tokens").alias("n")).collect()
-    weights = cell_weights(cells, targets or {}, temper)
-    schema = ", ".join(f"_w{axis} string" for axis in AXES) + ", weight double"
-    table = F.broadcast(spark.createDataFrame(weights, schema))
-    same = [F.col(f"_{axis}").cast("string").eqNullSafe(F.col(f"_w{axis}")) for axis in AXES]
+    # Texts are read once to count the cells and once more to draw from them; nothing else is stored.
+    cells = stored(rows.groupBy(*[F.col(axis).cast("string").alias(axis) for axis in AXES]).agg(
+        F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")), "cells")
+    shares = {axis: target_shares(cells, axis, (targets or {}).get(axis), temper) for axis in AXES}
+    cell = F.to_json(F.array(*[F.col(axis).cast("string") for axis in AXES]))
+    groups = rake(cells, shares).select(cell.alias("key"), "rows", "weight")
+    met = look_up(rows, cell, groups, "rows", F.col("_draw").cast("string"))
     drawn = F.shiftrightunsigned(F.col("_draw"), 11) / F.lit(float(1 << 53))
-    wanted = F.col("weight") * F.lit(float(share))
+    wanted = F.col("found.weight") * F.lit(float(share))
     copies = F.floor(wanted) + (drawn < wanted - F.floor(wanted)).cast("long")
-    return rows.join(table, same[0] & same[1] & same[2], "left").withColumn(
-        "copies", F.when(F.col("n_tokens") > 0, copies).otherwise(F.least(copies, F.lit(1)))).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "weight", F.least(wanted, F.lit(1.0)).alias("probability"),
+    return met.withColumn("copies", F.when(F.col("n_tokens") > 0, copies).otherwise(F.least(copies, F.lit(1)))).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", F.col("found.weight").alias("weight"), F.least(wanted, F.lit(1.0)).alias("probability"),
         (F.col("copies") > 0).alias("kept"), "copies", *(["row"] if keep_rows else []),
     )
 
 
-def cell_weights(cells: list, targets: Mapping[str, Mapping], temper: float) -> list[tuple]:
-    """Raked weight of every cell ``(source, lang, topic, tokens)``."""
-    if not cells:
-        return []
-    tokens = np.array([c[3] for c in cells], dtype=float)
-    codes, shares = [], []
-    for i, axis in enumerate(AXES):
-        values = list(dict.fromkeys(c[i] for c in cells))
-        at = {v: k for k, v in enumerate(values)}
-        code = np.array([at[c[i]] for c in cells])
-        codes.append(code)
-        shares.append(target_shares(values, np.bincount(code, tokens, len(values)), targets.get(axis), temper))
-    weights = rake(tokens, np.array(codes), shares)
-    text = lambda v: None if v is None else str(v)
-    return [(*map(text, c[:3]), float(w)) for c, w in zip(cells, weights, strict=True)]
-
-
 def mixed_rows(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it was drawn, with the columns of ``docs``."""
     drawn = mix_documents(docs, keep_rows=True, **options)

@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class PieceModel:
         for row, i in enumerate(self.plain):
             self.letters[row, :self.lengths[row]] = [ord(c) for c in self.names[i]]
         self.apart = (np.array([-1]), np.array([False]))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, text: str) -> list[str]:
         """The pieces that merging leaves: best score first, leftmost on ties."""
@@ -167,25 +168,31 @@ class PieceModel:
             out.append(array("i", ids).tobytes())
         return out
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray | None], list[str | None]]:
+        """Every text's piece numbers and the text that these spell.
+
+        No piece crosses a word border, so each distinct chunk is encoded and decoded once."""
         split = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known = {}
         new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self.encode_chunks(new), strict=True))
-        known = self.known
-        return [None if t is None else np.frombuffer(b"".join([known[c] for c in chunks]), dtype=np.int32)
-                for t, chunks in zip(texts, split, strict=True)]
-
-    def decode(self, ids: np.ndarray) -> str:
-        ids = ids.tolist()
+        coded = self.encode_chunks(new)
+        self.known.update(zip(new, zip(coded, map(self.decode, coded)), strict=True))
+        ids, decoded = [], []
+        for text, chunks in zip(texts, split, strict=True):
+            found = [self.known[c] for c in chunks]
+            ids.append(None if text is None else np.frombuffer(b"".join([i for i, _ in found]), dtype=np.int32))
+            decoded.append(None if text is None else "".join([d for _, d in found])[1:])
+        return ids, decoded
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed piece numbers, with the space that stands before each text's first word."""
+        ids = array("i", packed)
         names, byte_of = self.names, self.byte_of
         if byte_of.keys().isdisjoint(ids):
-            text = "".join([names[i] for i in ids])
-        else:
-            raw = b"".join([bytes([byte_of[i]]) if i in byte_of else names[i].encode() for i in ids])
-            text = raw.decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
+            return "".join([names[i] for i in ids]).replace(SPACE, " ")
+        raw = b"".join([bytes([byte_of[i]]) if i in byte_of else names[i].encode() for i in ids])
+        return raw.decode("utf-8", "replace").replace(SPACE, " ")
 
 
 def _later(values: np.ndarray, places: int) -> np.ndarray:
@@ -225,15 +232,15 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(name)
         for batch in batches:
-            lengths = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
+            lengths = np.cumsum(pc.utf8_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
             parts = np.searchsorted(lengths, np.arange(_BATCH_CHARS, lengths[-1:].sum() + _BATCH_CHARS, _BATCH_CHARS))
             for a, b in zip([0, *parts], [*parts, batch.num_rows], strict=True):
                 part = batch.slice(a, b - a)
                 if part.num_rows:
-                    ids = model.encode(part.column("text").to_pylist())
+                    ids, decoded = model.encode(part.column("text").to_pylist())
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id"), pa.array(ids, pa.list_(pa.int32())),
-                         pa.array([None if i is None else model.decode(i) for i in ids], pa.string())],
+                         pa.array(decoded, pa.string())],
                         names=["id", "ids", "decoded"])
 
     kind = docs.schema[id_col].dataType.simpleString()

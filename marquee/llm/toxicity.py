@@ -1,18 +1,21 @@
 """Toxicity scoring with a weighted finite-state grammar over clauses.
 
 Each word is read as a symbol: insult, threat, target, negation, report ("said", "called") or other.
-Small transducers describe how symbols act together: an insult or threat adds weight, a target in
-reach strengthens it, a negation or a reporting verb before it weakens it. They are composed once
-into a single deterministic machine, which reads a text's symbols clause by clause; a text is scored
-by its matched clauses, not by isolated words. A logistic curve turns a text's evidence into a score.
+Five small transducers, one for each of these, describe how symbols act together: an insult counts in
+part on its own and in full when a target stands near it, a threat counts only near a target, and a
+negation or a reporting verb before either weakens it. They are composed once into a single
+deterministic machine, which reads a text's symbols clause by clause; a text is scored by its matched
+patterns, not by isolated words. A logistic curve turns a text's evidence into a score.
 
 Word weights come from labelled texts: all labelled rows are counted, and a word's weight is its log
 odds between toxic and clean texts. Word beginnings are counted alike, so inflected forms that were
-never labelled still carry weight. The lexicon keeps the strongest entries, at most ``entries``, and
-the curve is fitted on at most ``fit_rows`` labelled texts chosen by hash.
+never labelled still carry weight. A threat weighs as much as the lexicon's median insult. The lexicon
+keeps the strongest entries, at most ``entries``, and the curve is fitted on at most ``fit_rows``
+labelled texts chosen by a hash of their ids.
 
 Defined cases: null and empty texts hold no clause and get the curve's lowest score; rows labelled
-null are not learned from; repeated rows score alike; without any toxic label every score is 0.
+null are not learned from; a document labelled both ways counts as toxic; repeated rows score alike;
+without any toxic label every score is 0.
 """
 
 from __future__ import annotations
@@ -37,42 +40,48 @@ SYMBOL_WORDS = {
     NEGATION: "not never no isn't aren't don't nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says called wrote quoted claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
-#: A negation or report weakens what follows within this many words; a target strengthens it.
+#: How many words a target, negation or report reaches.
 REACH = 3
-WEAKENED, STRENGTHENED, THREAT_WEIGHT = 0.3, 1.25, 1.0
+WEAKENED = 0.3
+#: How much an insult or threat counts near a target, and the share of it that is left without one.
+AIMED, ALONE = 1.25, {INSULT: 0.4, THREAT: 0.0}
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)*[.!?;,:\n]?")
 _BEGINNINGS = (4, 5, 6)
 
 
-def nearby(symbol: int, factor: float) -> tuple[list[int], dict]:
-    """A transducer that multiplies insults and threats by ``factor`` for ``REACH`` words after ``symbol``.
+def remembering(symbol: int) -> dict[tuple[int, int], int]:
+    """A transducer that tells for ``REACH`` words that ``symbol`` was read: its moves between the numbers
+    of words left, by the symbol read."""
+    return {(left, read): REACH if read == symbol else max(0, left - 1) for left, read in product(range(REACH + 1), range(6))}
 
-    States count the words still in reach. Returns the states and ``(state, symbol) -> (state, factor)``.
-    """
-    moves = {}
-    for left, read in product(range(REACH + 1), range(6)):
-        acts = read in (INSULT, THREAT) and left > 0
-        moves[left, read] = (REACH if read == symbol else max(0, left - 1), factor if acts else 1.0)
-    return list(range(REACH + 1)), moves
 
+def composed() -> tuple[list[list[int]], list[list[tuple[float, float]]]]:
+    """The five transducers read together: by state and symbol, the next state and two factors.
 
-def composed() -> tuple[np.ndarray, np.ndarray]:
-    """All transducers read together: next state and weight factor by composed state and symbol."""
-    parts = [nearby(TARGET, STRENGTHENED), nearby(NEGATION, WEAKENED), nearby(REPORT, WEAKENED)]
-    states = {s: i for i, s in enumerate(product(*(p[0] for p in parts)))}
-    following, factor = np.zeros((len(states), 6), dtype=int), np.ones((len(states), 6))
-    for state, read in product(states, range(6)):
-        steps = [moves[s, read] for s, (_, moves) in zip(state, parts, strict=True)]
-        following[states[state], read] = states[tuple(s for s, _ in steps)]
-        factor[states[state], read] = np.prod([f for _, f in steps])
-    return following, factor
+    An insult or threat adds its weight times the first factor at once, and times the second one when a
+    target follows in reach. A target's first factor tells whether there is something in reach to add.
+    """
+    parts = [remembering(symbol) for symbol in (INSULT, THREAT, TARGET, NEGATION, REPORT)]
+    states = {s: i for i, s in enumerate(product(range(REACH + 1), repeat=len(parts)))}
+    following, factors = [], []
+    for state in states:
+        insult, threat, target, negation, report = (left > 0 for left in state)
+        aimed = AIMED * WEAKENED ** (negation + report)
+        now = {kind: aimed if target else aimed * alone for kind, alone in ALONE.items()}
+        row = [(0.0, 0.0)] * 6
+        row[INSULT], row[THREAT] = ((now[kind], aimed - now[kind]) for kind in (INSULT, THREAT))
+        row[TARGET] = (float(insult or threat), 0.0)
+        following.append([states[tuple(moves[left, read] for left, moves in zip(state, parts))] for read in range(6)])
+        factors.append(row)
+    return following, factors
 
 
 class Grammar:
     """The composed machine with a learned lexicon of weighted words and beginnings."""
 
     def __init__(self, lexicon: dict[str, float]):
-        self.following, self.factor = (x.tolist() for x in composed())
+        self.following, self.factors = composed()
+        self.threat = float(np.median(list(lexicon.values())))
         self.words = {w: weight for w, weight in lexicon.items() if not w.endswith("*")}
         self.beginnings = {w[:-1]: weight for w, weight in lexicon.items() if w.endswith("*")}
         self.symbols = {w: symbol for symbol, listed in SYMBOL_WORDS.items() for w in listed.split()}
@@ -85,7 +94,7 @@ class Grammar:
         if weight > 0:
             return INSULT, weight
         kind = self.symbols.get(word, OTHER)
-        return kind, THREAT_WEIGHT if kind == THREAT else 0.0
+        return kind, self.threat if kind == THREAT else 0.0
 
     def evidence(self, text: str | None) -> tuple[float, float, int]:
         """Summed weight of the matched clauses, the strongest clause, and the number of words."""
@@ -93,6 +102,7 @@ class Grammar:
         if len(self.read) > 500_000:
             self.read = {}
         read, total, strongest, clause, state = self.read, 0.0, 0.0, 0.0, 0
+        waiting = 0.0
         for token in tokens:
             known = read.get(token)
             if known is None:
@@ -100,13 +110,16 @@ class Grammar:
                 known = read[token] = (*self.symbol(token.rstrip(".!?;,:\n")), ends)
             symbol, weight, ends = known
             if symbol or state:
+                now, later = self.factors[state][symbol]
                 if weight:
-                    clause += weight * self.factor[state][symbol]
+                    clause, waiting = clause + weight * now, weight * later
+                elif now:
+                    clause, waiting = clause + waiting, 0.0
                 state = self.following[state][symbol]
             if ends:
                 if clause:
                     total, strongest, clause = total + clause, max(strongest, clause), 0.0
-                state = 0
+                state, waiting = 0, 0.0
         return total + clause, max(strongest, clause), len(tokens)
 
 
@@ -149,14 +162,15 @@ def fit_curve(inputs: np.ndarray, labels: np.ndarray, penalty: float = 1e-2, ste
     return weights
 
 
-def toxicity_scorer(labelled: DataFrame, text: str = "text", label: str = "toxic", entries: int = 20_000,
-                    fit_rows: int = 20_000):
-    """Learn from labelled texts; returns a function from a text column to its score column."""
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(text, label)
-    lexicon = learn_lexicon(known, text, label, entries)
+def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "toxic",
+                    entries: int = 20_000, fit_rows: int = 20_000):
+    """Learn from the labelled ones of ``docs``; returns a function from a text column to its score column."""
+    known = labels.where(F.col(label).isNotNull()).groupBy(id_col).agg(F.max(label).alias("_toxic"))
+    texts = docs.where(F.col(text).isNotNull()).select(id_col, F.col(text).alias("_text"))
+    lexicon = learn_lexicon(texts.join(known, id_col), "_text", "_toxic", entries)
     if not lexicon:
         return lambda column: F.lit(0.0)
-    grammar = labelled.sparkSession.sparkContext.broadcast(lexicon)
+    grammar = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def weigh(batches: Iterator[pd.Series]) -> Iterator[np.ndarray]:
         machine = Grammar(grammar.value)
@@ -168,8 +182,10 @@ def toxicity_scorer(labelled: DataFrame, text: str = "text", label: str = "toxic
         for found in weigh(batches):
             yield pd.Series(list(found))
 
-    rows = known.orderBy(F.xxhash64(text), text).limit(fit_rows).select(evidence(F.col(text)).alias("e"), label).collect()
-    curve = fit_curve(curve_inputs(np.array([r.e for r in rows])), np.array([r[label] for r in rows], dtype=float))
+    # The sample is drawn from the ids, so no text is moved to draw it; its size bounds the broadcast.
+    drawn = texts.select(id_col).join(known, id_col).dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(fit_rows)
+    rows = texts.join(F.broadcast(drawn), id_col).limit(fit_rows).select(evidence("_text").alias("e"), "_toxic").collect()
+    curve = fit_curve(curve_inputs(np.array([r.e for r in rows])), np.array([r._toxic for r in rows], dtype=float))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -185,7 +201,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, learns: Column, id_col:
 
     Returns ``<id_col>, held_out, score, predicted``.
     """
-    known = labels.select(id_col, label).where(F.col(label).isNotNull()).dropDuplicates([id_col])
-    score = toxicity_scorer(docs.where(learns).select(id_col, text).join(known, id_col).select(text, label), text, label)
+    score = toxicity_scorer(docs.where(learns), labels, id_col, text, label)
     scored = docs.select(id_col, (~F.coalesce(learns, F.lit(False))).alias("held_out"), score(F.col(text)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.licenses import scan_licenses
 from marquee.llm.quality import clean_documents, quality_report
-from marquee.llm.toxicity import composed, score_documents
+from marquee.llm.toxicity import Grammar, score_documents
 
 SCHEMA = "doc_id long, text string, kept string, n_words int"
 PROSE = "The river rose slowly in the night and nobody on the bank had seen it come. " * 1
@@ -65,11 +65,14 @@ def test_clean_lines_of_any_length_and_script_stay(spark):
     assert [i for i, n in sorted(cut.items()) if n] == list(range(len(clean), len(clean) + len(failing)))
 
 
-def test_grammar_weakens_after_negation_and_strengthens_after_a_target():
-    following, factor = composed()
-    assert factor[0][1] == 1.0
-    assert factor[following[0][3]][1] > 1.0
-    assert factor[following[0][4]][1] < 1.0
+def test_grammar_scores_patterns_not_words():
+    machine = Grammar({"blorg": 4.0})
+    total = lambda text: machine.evidence(text)[0]
+    direct = total("you are a blorg")
+    assert direct == total("blorg, x. a blorg you are") - total("blorg") == total("I will kill you")
+    assert 0 < total("a blorg") < direct
+    assert 0 < total("they never said you blorg") < total("he said you blorg") < total("a blorg")
+    assert total("kill the time") == total("you. kill") == total("") == total(None) == 0
 
 
 def test_toxicity_finds_held_out_texts(spark):
@@ -79,7 +82,7 @@ def test_toxicity_finds_held_out_texts(spark):
         rows.append((i, f"we walk by the lake {i} and you {'blorg grumf blorg' if toxic else 'rest there'}, then home.", "x", 0))
         labels.append((i, int(toxic)))
     rows += [(900, None, None, None), (901, "", "x", 1), (None, "quiet", "x", 1)]
-    out = score_documents(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels + [(5, None)], "doc_id long, toxic int"),
+    out = score_documents(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels + [(5, None), (6, 0), (6, 1)], "doc_id long, toxic int"),
                           F.col("doc_id") % 5 != 0)
     got = out.collect()
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got)
