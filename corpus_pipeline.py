@@ -27,8 +27,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic, learning from the labelled ones among them."""
-    labels = load_table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    score = toxicity_scorer(docs.select("doc_id", "text").join(labels, "doc_id"))
+    score = toxicity_scorer(docs, load_table(spark, folder, "labels"))
     # The score is drawn into the row first, so each text is read once.
     return docs.withColumn("_toxicity", score(F.col("text"))).where(F.col("_toxicity") < 0.5).drop("_toxicity")
 
