@@ -167,7 +167,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Learn from the labelled ones of ``docs``; returns a function from a text column to its score column."""
     known = labels.where(F.col(label).isNotNull()).groupBy(id_col).agg(F.max(label).alias("_toxic"))
     texts = docs.where(F.col(text).isNotNull()).select(id_col, F.col(text).alias("_text"))
-    lexicon = learn_lexicon(texts.join(known, id_col), "_text", "_toxic", entries)
+    # Labels grow with the texts, so they meet by shuffle at every size and are never broadcast.
+    lexicon = learn_lexicon(texts.join(known.hint("merge"), id_col), "_text", "_toxic", entries)
     if not lexicon:
         return lambda column: F.lit(0.0)
     grammar = docs.sparkSession.sparkContext.broadcast(lexicon)
