@@ -393,6 +393,13 @@ def count_parse_audit(spark: SparkSession, tables: str) -> DataFrame:
     return audits.count_parse_audit(crawl(spark, tables))
 
 
+def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Crawled keys and value types that the cleaning rules do not know or no longer find."""
+    path = scratch_path(spark, "crawled_keys")
+    audits.crawled_keys(crawl(spark, tables)).write.parquet(path)
+    return audits.schema_drift_report(spark.read.parquet(path))
+
+
 def duplicate_line_audit(spark: SparkSession, tables: str) -> DataFrame:
     return audits.duplicate_line_audit(crawl(spark, tables))
 
@@ -480,6 +487,22 @@ def event_index_lift(spark: SparkSession, tables: str) -> DataFrame:
     return works.event_index_lift(rows["concerts"], rows["movies"], daily, _shared_index(spark, tables))
 
 
+def artist_concert_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Concert days, cities and ticket prices per listed artist, from crawled and database listings."""
+    crawled, copied = _monthly_rows(spark, tables, ["concerts"])["concerts"], backfill_concerts(spark, tables)
+    columns = ["performer", "concert_time", "ship_city", "concert_price"]
+    path = scratch_path(spark, "concert_days")
+    works.concert_days(crawled.select(columns).unionByName(copied.select(columns)), _shared_index(spark, tables)).write.parquet(path)
+    return works.artist_concert_value(spark.read.parquet(path))
+
+
+def works_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Every site's songs, videos, films, series and shows with their plays in each month."""
+    path = scratch_path(spark, "works")
+    works.works_by_month(_monthly_rows(spark, tables, list(works.PLAYED_TABLES))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def film_master_records(spark: SparkSession, tables: str) -> DataFrame:
     """One record per film from video sites, database copies and box office."""
     rows = _monthly_rows(spark, tables, ["movies", "box_office"])

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from marquee import catalog
 from marquee.functions.dates import day_before
-from marquee.plans import audits, batch, reports
+from marquee.plans import audits, batch, reports, works
 from marquee.session import scratch_path
 from marquee.sources import warehouse
 
@@ -136,6 +136,19 @@ def crawl_intake(spark: SparkSession, tables: str, out: str | None = None) -> Da
     return stored.drop("fetched_at", "line")
 
 
+def monthly_work_changes(spark: SparkSession, tables: str, out: str | None = None, months: list[str] | None = None) -> DataFrame:
+    """The change feed of works as the written table ``work_changes``: what is new, gone or back on each site.
+
+    ``months`` writes only some of the crawl's months, again or for the first time; others stay as they are.
+    """
+    out = out or scratch_path(spark, "changes")
+    feed = works.monthly_work_changes(catalog.works_by_month(spark, tables))
+    months = months or batch.months_of(catalog.crawl(spark, tables))
+    warehouse.commit(spark, out, warehouse.write_run(feed.where(F.col("dt").isin(months)), out, "work_changes", months, inner=()))
+    return warehouse.read_table(spark, out, "work_changes", feed.schema).select(
+        "job", "product", "artist_name", "title", "dt", "change", "plays", "gained")
+
+
 def warehouse_refresh(spark: SparkSession, tables: str, out: str | None = None, months: list[str] | None = None,
                       run_date: str | None = None) -> DataFrame:
     """The scheduled load: the crawl's months, oldest first, and the database copies with the newest one.

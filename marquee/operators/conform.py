@@ -101,6 +101,24 @@ def conform_sites(df: DataFrame, spec: TableSpec, extra: list[str] | None = None
     return df.select(*keep, *out, "product", "dt")
 
 
+def keys_read(spec: TableSpec) -> dict[str | None, list[str]]:
+    """The source keys that each product's rules read, found by applying every rule once."""
+    def of(rule: Rule, name: str) -> set[str]:
+        keys = set()
+
+        def read(key: str) -> Column:
+            keys.add(key)
+            return F.col(key)
+
+        rule(read, name)
+        return keys
+
+    default = {name: of(rule, name) for name, _, rule in spec.columns}
+    products = set(spec.routes.values()) if spec.routes else {spec.fixed_product}
+    own = {product: {name: of(rule, name) for name, rule in spec.overrides.get(product, {}).items()} for product in products}
+    return {product: sorted({"site_name"}.union(*(default | rules).values())) for product, rules in own.items()}
+
+
 def fill_from_fallback(value: Column, fallback: Column) -> Column:
     """Use ``fallback`` when ``value`` is null or blank."""
     return F.coalesce(F.nullif(F.trim(value), F.lit("")), fallback)

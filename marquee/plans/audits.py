@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.counts import parse_count_text
 from marquee.functions.text import missing, scrub_count_text, scrub_sql
-from marquee.plans.specs import FOLDER_ROUTES
+from marquee.operators.conform import keys_read
+from marquee.plans.specs import CRAWL_SPECS, FOLDER_ROUTES, INDEX_KEYS
 from marquee.sources.crawl import OK, parse_crawl
 
 COUNT_FIELD = r"(_counts|_count)$|^(sp_plays|play_amount|today_piaofang|total_piaofang)$"
@@ -88,6 +89,50 @@ def count_parse_audit(crawl: DataFrame) -> DataFrame:
     )
 
 
+def expected_keys(spark: SparkSession) -> DataFrame:
+    """The keys that the cleaning rules read, as ``folder, route, keys``; where a folder takes any site,
+    its one row has the route ``''``."""
+    rows = [("index_mark", "", INDEX_KEYS)]
+    for spec in CRAWL_SPECS.values():
+        keys = keys_read(spec)
+        rows += [(spec.folder, site, keys[product]) for site, product in (spec.routes or {"": spec.fixed_product}).items()]
+    return spark.createDataFrame(rows, "folder string, route string, keys array<string>")
+
+
+def crawled_keys(crawl: DataFrame) -> DataFrame:
+    """``folder, site, dt, key, lines, types``: on how many routed lines a key stands, and the JSON types of
+    its values. A row without a key counts the lines themselves."""
+    parsed = parse_crawl(crawl.select("folder", "dt", "line"), [], keep_document=True)
+    kept = parsed.where((F.col("status") == OK) & routed_flag(F.col("folder"), F.col("site")))
+    entries = F.concat(F.array(F.lit(None)), F.map_entries(F.col("document").cast("map<string,variant>")))
+    pairs = kept.select("folder", "site", "dt", F.explode(entries).alias("_e"))
+    # Spark names a value's schema, such as ARRAY<STRING>; all that is neither of these names is a number.
+    schema = F.regexp_extract(F.coalesce(F.schema_of_variant("_e.value"), F.lit("VOID")), "^[A-Z]+", 0)
+    names = {"ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "STRING": "string"}
+    kind = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), schema), F.lit("number"))
+    return pairs.groupBy("folder", "site", "dt", F.col("_e.key").alias("key")).agg(
+        F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set(kind)).alias("types"))
+
+
+def schema_drift_report(counted: DataFrame) -> DataFrame:
+    """Keys of ``crawled_keys`` that the cleaning rules do not know, no longer find, or find with numbers,
+    booleans or objects in place of text; with the last earlier month that had the key."""
+    months = counted.where("key is null").select("folder", "site", "dt", F.col("lines").alias("site_lines"))
+    any_site = F.col("folder").isin([folder for folder, routes in FOLDER_ROUTES.items() if routes is None])
+    known = months.withColumn("route", F.when(any_site, "").otherwise(F.col("site"))).join(
+        expected_keys(counted.sparkSession), ["folder", "route"]).select(
+        "folder", "site", "dt", F.explode("keys").alias("key"), F.lit(True).alias("expected"))
+    keys = counted.where("key is not null").join(known, ["folder", "site", "dt", "key"], "full")
+    earlier = Window.partitionBy("folder", "site", "key").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.last(F.when(F.col("lines").isNotNull(), F.col("dt")), True).over(earlier)
+    finding = (F.when(F.col("expected").isNull(), "unknown").when(F.col("lines").isNull(), "missing")
+               .when(F.arrays_overlap("types", F.array(*map(F.lit, ["number", "boolean", "object"]))), "retyped"))
+    found = keys.withColumn("last_seen", seen).withColumn("finding", finding).where("finding is not null")
+    return found.join(months, ["folder", "site", "dt"]).select(
+        "folder", "site", "dt", "key", "finding", F.coalesce("lines", F.lit(0)).alias("lines"), "site_lines",
+        F.coalesce("types", F.array().cast("array<string>")).alias("types"), "last_seen")
+
+
 def duplicate_line_audit(crawl: DataFrame) -> DataFrame:
     """Lines that recur verbatim within a folder and month, with their fetch span."""
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import java_trim
@@ -24,6 +24,9 @@ LISTED_TABLES = {
     "variety_shows": ("show_name", ["host"]), "best_episodes": ("show_name", ["host", "guest"]),
     "concerts": ("concert_title", ["performer"]), "box_office": ("mv_title", ["masterstar", "director"]),
 }
+PLAYED_TABLES = {
+    "songs": "song_name", "music_videos": "mv_name", "movies": "movie_name", "tv_series": "tv_name", "variety_shows": "show_name",
+}
 SHARED_TABLES = {"movies": "primary_stars", "tv_series": "primary_stars", "concerts": "performer"}
 
 
@@ -104,6 +107,65 @@ def event_index_lift(concerts: DataFrame, movies: DataFrame, daily: DataFrame, i
     return lift.select("site_id", "artist_name", "kind", "day", "titles", "before_avg", "after_avg", change.alias("lift"))
 
 
+def concert_days(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """``artist, day, cities, prices`` of each listed artist's concert listings."""
+    dated = rows.select("performer", first_date(F.col("concert_time")).alias("day"), "ship_city", "concert_price")
+    listed = listed_persons(dated.where("day is not null"), ["performer"], ["day", "ship_city", "concert_price"], index)
+    entries = lambda c, marks: F.transform(F.split(c, marks), lambda e: java_trim(e))
+    whole = F.filter(entries("concert_price", "[/,]"), lambda e: e.rlike("^[0-9]+$"))
+    return listed.select("artist", "day", F.filter(entries("ship_city", ","), lambda e: e != "").alias("cities"),
+                         F.transform(whole, lambda e: e.cast("double")).alias("prices"))
+
+
+def artist_concert_value(days: DataFrame) -> DataFrame:
+    """What each artist's concerts are worth, from ``concert_days``.
+
+    An artist's day is one concert, however many listings it has, so prices are settled per day first.
+    """
+    concerts = days.groupBy("artist", "day").agg(F.min(F.array_min("prices")).alias("low"), F.max(F.array_max("prices")).alias("high"))
+    cities = days.select("artist", F.explode("cities").alias("city")).groupBy("artist").agg(F.countDistinct("city").alias("cities"))
+    return concerts.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("concerts"), F.count("low").alias("priced"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.avg("low").alias("low_price"), F.avg("high").alias("high_price"),
+    ).join(cities, "artist", "left").select(
+        F.col("artist").alias("artist_name"), "concerts", "priced", F.coalesce("cities", F.lit(0)).alias("cities"), "first_day", "last_day",
+        "low_price", "high_price")
+
+
+def works_by_month(tables: dict[str, DataFrame]) -> DataFrame:
+    """``job, product, artist_name, title, dt, plays``: the works of ``PLAYED_TABLES`` in each month, with
+    their highest plays. Rows without a title stay as one, since they too show that a month was crawled."""
+    bare = lambda c: F.nullif(F.btrim(c, F.lit(", ")), F.lit(""))
+    parts = []
+    for job, title in PLAYED_TABLES.items():
+        artist = bare(F.col("artist_name")) if job in NAMED_TABLES else F.lit(None).cast("string")
+        parts.append(tables[job].select(F.lit(job).alias("job"), "product", artist.alias("artist_name"), bare(F.col(title)).alias("title"),
+                                        "dt", "play_counts"))
+    return reduce(DataFrame.unionByName, parts).groupBy("job", "product", "artist_name", "title", "dt").agg(
+        F.max("play_counts").alias("plays"))
+
+
+def monthly_work_changes(monthly: DataFrame) -> DataFrame:
+    """What is new, kept, gone or back in each month of a site, and the plays gained, from ``works_by_month``.
+
+    A month's rows depend on that month and earlier ones alone.
+    """
+    site, work = Window.partitionBy("job", "product").orderBy("dt"), Window.partitionBy("job", "product", "artist_name", "title").orderBy("month")
+    months = monthly.select("job", "product", "dt").distinct().select(
+        "job", "product", "dt", F.row_number().over(site).alias("month"), F.lead("dt").over(site).alias("next_dt"))
+    before, after = F.lag("month").over(work), F.lead("month").over(work)
+    change = F.when(before.isNull(), "new").when(before == F.col("month") - 1, "kept").otherwise("back")
+    plays_before = F.last("plays", True).over(work.rowsBetween(Window.unboundedPreceding, -1))
+    works = monthly.where("title is not null").join(months, ["job", "product", "dt"]).select(
+        "*", change.alias("change"), (F.col("plays") - plays_before).alias("gained"),
+        (F.col("next_dt").isNotNull() & (F.coalesce(after, F.lit(0)) != F.col("month") + 1)).alias("_leaves"))
+    none = F.lit(None).cast("bigint")
+    here = F.struct("dt", "change", "plays", "gained")
+    gone = F.struct(F.col("next_dt").alias("dt"), F.lit("gone").alias("change"), none.alias("plays"), none.alias("gained"))
+    rows = F.when(F.col("_leaves"), F.array(here, gone)).otherwise(F.array(here))
+    return works.select("job", "product", "artist_name", "title", F.inline(rows))
+
+
 def release_date(text: Column) -> Column:
     """The valid date that a text begins with, as ``2017-03-05``, ``2017.03.05``, ``20170305`` or ``2017年3月5日``."""
     digits = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}\.[0-9]{2}\.[0-9]{2}|[0-9]{8})", 1)

@@ -3,7 +3,8 @@
 A line is well formed when the whole untrimmed text is one JSON object: it must start with ``{``,
 end with ``}`` and parse. Each line is parsed once into a semi-structured value, and every wanted
 key is read from it as compact JSON text (``["1,234"]``), a bare string (``1,234``) or null.
-Arrays come back normalized, so ``[ "" ]`` reads as ``[""]`` and ``"\\u4e07"`` as ``万``.
+Arrays come back normalized, so ``[ "" ]`` reads as ``[""]`` and ``"\\u4e07"`` as ``万``. Of a key that
+an object repeats, the last value counts.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False,
     without one and ``bad_json`` for everything else. Raw columns already have the blank check
     applied, so ``[""]`` and JSON null are null. ``keep_document`` adds the parsed object as ``document``.
     """
+    # Spark takes objects with repeated keys for broken ones unless the session says otherwise.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keys = list(dict.fromkeys(keys))
     meta = [c for c in META if c in lines.columns]
     doc = lines.select(*meta, "line", parsed_document(F.col("line")).alias("_doc"))

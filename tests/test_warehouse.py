@@ -68,3 +68,14 @@ def test_loading_any_month_again_changes_nothing(spark, small_tables, tmp_path):
     assert {k[1:]: v[1] for k, v in loaded.items() if k[0] == "concerts" and v[1]} == {(r.dt, r.product): r["count"] for r in concerts}
     episodes = {dt for name, dt, _ in loaded if name == "episodes"}
     assert "20170228" in episodes and "20170301" not in episodes
+
+
+def test_the_change_feed_replaces_only_its_own_month(spark, tmp_path):
+    out = str(tmp_path / "out")
+    first = crawl_of(spark, tmp_path / "first", [("20170201", SONG.replace("}", ',"song_name":"s"}') % 1), ("20170301", SONG % 2)])
+    then = crawl_of(spark, tmp_path / "then", [(m, SONG.replace("}", f',"song_name":"{s}"}}') % n) for m, s, n in
+                                               [("20170201", "other", 1), ("20170301", "s", 5)]])
+    feed = lambda df: {(r.dt, r.title, r.change, r.plays) for r in df.collect()}
+    assert feed(monthly.monthly_work_changes(spark, first, out)) == {("20170201", "s", "new", 1), ("20170301", "s", "gone", None)}
+    assert feed(monthly.monthly_work_changes(spark, then, out, ["20170301"])) == {
+        ("20170201", "s", "new", 1), ("20170301", "s", "new", 5), ("20170301", "other", "gone", None)}

@@ -91,3 +91,50 @@ def test_film_records_merge_value_by_value(spark):
     got = {r.title_key: tuple(r)[1:] for r in works.film_master_records(works.film_sources(films, filled, sold)).collect()}
     assert got == {"thefilm": ("The Film", "a", dt.date(2017, 3, 4), ["Ann", "Bob", "Cy", "ann"], 3, 45, (7.0 + 1.0 + 4.5) / 3, 9),
                    "lone": ("Lone", None, None, [], 1, None, None, None)}
+
+
+def test_a_day_is_one_concert_however_often_it_is_listed(spark):
+    rows = table(spark, "performer concert_time ship_city concert_price", [
+        ("ann,cy", "2017-03-10 or 2017-03-11", "X, Y ,", "180/ 280 ,VIP"), ("A.", "on 2017-03-10", "X", "80,9.5"), ("ann", "2017-03-12", None, None),
+        ("ann", "2017-03-13", "", "400"), ("ann", "2017-03-13", "", "400"), ("bob", "soon", "Z", "1"), ("nobody", "2017-03-10", "Z", "1"),
+        (None, "2017-03-10", "Z", "1"), ("bo b", "2017-02-30,2017-03-01", " ", "free")])
+    got = {tuple(r) for r in works.artist_concert_value(works.concert_days(rows, index_of(spark))).collect()}
+    day = lambda d: dt.date(2017, 3, d)
+    assert got == {("Ann", 3, 2, 2, day(10), day(13), (80 + 400) / 2, (280 + 400) / 2), ("Cy", 1, 1, 2, day(10), day(10), 180.0, 280.0),
+                   ("Bob", 1, 0, 0, day(1), day(1), None, None)}
+
+
+def changes_one_by_one(rows):
+    """The change feed by walking every work through its site's months."""
+    strip = lambda text: (text or "").strip(", ") or None
+    months, plays = {}, {}
+    for job, product, artist, title, month, n in rows:
+        months.setdefault((job, product), set()).add(month)
+        if strip(title):
+            plays.setdefault((job, product, strip(artist), strip(title)), {}).setdefault(month, []).append(n)
+    for work, by_month in plays.items():
+        seen = there = False
+        last = None
+        for month in sorted(months[work[:2]]):
+            if month in by_month:
+                top = max((n for n in by_month[month] if n is not None), default=None)
+                gained = None if top is None or last is None else top - last
+                yield (*work, month, "kept" if there else "back" if seen else "new", top, gained)
+                last, seen, there = last if top is None else top, True, True
+            elif there:
+                yield (*work, month, "gone", None, None)
+                there = False
+
+
+def test_the_change_feed_equals_a_walk_through_the_months(spark):
+    rng = random.Random(5)
+    pick = lambda *options: rng.choice(options)
+    rows = [(pick("songs", "movies"), pick("p", "q"), None, pick("A", "A, ", " ,b", "c", "d", "e", None, ","), f"2017010{rng.randrange(1, 8)}",
+             pick(None, rng.randrange(100))) for _ in range(90)]
+    rows = [(job, product, pick("x", "y ,", "", None) if job == "songs" else None, *rest) for job, product, _, *rest in rows]
+    tables = {}
+    for job, title in works.PLAYED_TABLES.items():
+        schema = f"product string, artist_name string, {title} string, dt string, play_counts long"
+        tables[job] = spark.createDataFrame([r[1:] for r in rows if r[0] == job], schema)
+    got = [tuple(r) for r in works.monthly_work_changes(works.works_by_month(tables)).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(changes_one_by_one(rows))
