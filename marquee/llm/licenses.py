@@ -1,10 +1,11 @@
 """Finding license notices in texts by winnowed fingerprints and banded alignment.
 
-Every template's word triples are hashed and winnowed (the smallest hash of each window is kept)
-into one small inverted index. A text's triples are looked up there; runs of hits near one diagonal
+Every template's word triples are hashed and winnowed (of each window the one that the fewest templates
+have is kept, the smallest hash on ties) into one small inverted index. A text's triples are looked up there; runs of hits near one diagonal
 make a template a candidate at a place. A local alignment in a narrow band around that diagonal then
 tells how much of the template is there and which span it covers, with words changed, added or left
-out. Of overlapping matches the one with the most matched words is reported.
+out. A match counts only if the words that tell the license from its other versions and variants stand
+in it unchanged. Of overlapping matches the one with the most matched words is reported.
 
 Defined cases: null and empty texts have no match; a notice that occurs twice is reported twice;
 equal matches are settled by template name; repeated rows are reported alike.
@@ -13,7 +14,7 @@ equal matches are settled by template name; repeated rows are reported alike.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -21,29 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.license_notices import Notice, known_notices
 from marquee.llm.shingles import mixed, word_hashes
 
-#: Public notices of well-known licenses, as (license, notice).
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                         "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-)
 GRAM, WINDOW, BAND = 3, 3, 6
 _WORD = re.compile(r"(?:[A-Za-z0-9]|[^\x00-\x7f])+")
 
@@ -58,26 +39,41 @@ def grams(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def winnow(hashes: np.ndarray) -> list[int]:
-    """Positions of the smallest hash of every window (the last one on ties)."""
-    spans = range(max(1, len(hashes) - WINDOW + 1)) if len(hashes) else ()
-    return sorted({max(range(i, min(i + WINDOW, len(hashes))), key=lambda j: (-int(hashes[j]), j)) for i in spans})
+def winnow(hashes: np.ndarray, shared: Mapping[int, int]) -> list[int]:
+    """Positions of each window's triple that the fewest templates share (the smallest hash on ties)."""
+    rank = [(shared[h], h) for h in hashes.tolist()]
+    spans = range(max(1, len(rank) - WINDOW + 1)) if rank else ()
+    return sorted({min(range(i, min(i + WINDOW, len(rank))), key=rank.__getitem__) for i in spans})
+
+
+def holds(words: np.ndarray, phrase: bytes) -> bool:
+    """Whether the phrase's words follow each other in ``words``."""
+    data = words.tobytes()
+    at = data.find(phrase)
+    while at % words.itemsize and at > 0:
+        at = data.find(phrase, at + 1)
+    return at >= 0
 
 
 class NoticeIndex:
     """Inverted index from winnowed fingerprints to template places."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...]):
-        self.notices = notices
-        self.words = list(word_hashes([text for _, text in notices], punctuation=False))
+    def __init__(self, notices: tuple[Notice, ...]):
+        self.words = list(word_hashes([text for _, text, _ in notices], punctuation=False))
+        self.phrases = [[p.tobytes() for p in word_hashes(phrases, punctuation=False)] for _, _, phrases in notices]
+        hashes = [grams(words) for words in self.words]
+        shared = Counter(h for one in hashes for h in set(one.tolist()))
         places = defaultdict(list)
-        for t, words in enumerate(self.words):
-            hashes = grams(words)
-            for at in winnow(hashes):
-                places[int(hashes[at])].append((t, at))
+        for t, one in enumerate(hashes):
+            for at in winnow(one, shared):
+                places[int(one[at])].append((t, at))
         self.places: Mapping[int, list[tuple[int, int]]] = places
         self.keys = np.array(sorted(places), dtype=np.uint64)
 
+    def told_apart(self, words: np.ndarray, t: int) -> bool:
+        """Whether the phrases that only this license has are all among the words."""
+        return all(holds(words, phrase) for phrase in self.phrases[t])
+
     def candidates(self, words: np.ndarray) -> list[tuple[int, int]]:
         """``(template, diagonal)`` for every run of fingerprint hits."""
         hashes = grams(words)
@@ -116,8 +112,10 @@ class NoticeIndex:
         """Matches ``(template, coverage, first word, end)`` that do not overlap, in text order."""
         matches = set()
         for t, diagonal in self.candidates(words):
+            if not self.told_apart(words[max(0, diagonal - BAND):diagonal + len(self.words[t]) + BAND], t):
+                continue
             matched, first, end = self.align(words, t, diagonal)
-            if matched >= coverage * len(self.words[t]):
+            if matched >= coverage * len(self.words[t]) and self.told_apart(words[first:end], t):
                 matches.add((-matched, first, end, t))
         chosen = []
         for less, first, end, t in sorted(matches):
@@ -127,12 +125,14 @@ class NoticeIndex:
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                  notices: tuple[tuple[str, str], ...] = NOTICES, coverage: float = 0.8) -> DataFrame:
+                  notices: tuple[Notice, ...] | None = None, coverage: float = 0.8) -> DataFrame:
     """Every license notice of every text.
 
     Returns ``<id_col>, license, notice, coverage, start_char, end_char, matched_text``, one row per
-    match, with character places from 0.
+    match, with character places from 0. ``notices`` are by default those of ``known_notices``.
     """
+    notices = notices or known_notices()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = NoticeIndex(notices)
         for batch in batches:

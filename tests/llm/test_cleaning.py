@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from marquee.llm.license_notices import known_notices
 from marquee.llm.licenses import scan_licenses
 from marquee.llm.quality import clean_documents, quality_report
 from marquee.llm.toxicity import Grammar, score_documents
@@ -98,3 +99,26 @@ def test_license_notices_with_edits_and_spans(spark):
     assert [(r.doc_id, r.license) for r in got] == [(1, "MIT"), (1, "Apache-2.0"), (5, "MIT")]
     texts = dict((r[0], r[1]) for r in rows)
     assert all(texts[r.doc_id][r.start_char:r.end_char] == r.matched_text for r in got)
+
+
+def test_versions_and_variants_of_licenses_are_told_apart(spark):
+    body = known_notices()
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "Distributed under the terms of the GNU Lesser General Public License v2.1.": "LGPL-2.1",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1-or-later",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "// SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL-3.0-or-later", "# SPDX-License-Identifier: MIT": "MIT",
+        "released under the GPLv3": "GPL-3.0", "Available under the Apache License 2.0": "Apache-2.0", "under the Apache License, Version 7.0": None,
+        "Licensed under the Creative Commons Attribution-Something 4.0 License": None, "The license was issued by the city.": None,
+    }
+    rows = [(i, f"Some words before. {text}\nAnd some words after it.", "x", 0) for i, text in enumerate(notices)]
+    rows += [(100 + t, text, "x", 0) for t, (_, text, _) in enumerate(body)]
+    got = {}
+    for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert [got.get(i) for i in range(len(notices))] == [name and [name] for name in notices.values()]
+    assert {t: got.get(100 + t) for t in range(len(body))} == {t: [name] for t, (name, _, _) in enumerate(body)}
