@@ -224,8 +224,8 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
                            F.when((F.col("n_shingles") == 0) | F.col("component_id").isNull(), F.struct(
                                "doc_id", "text_hash")).alias("_own")).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("_k"))
-    keys = chosen.select(F.col("_k.doc_id").alias("_kept_id"), F.col("_k.text_hash").alias("_kept_hash")).distinct()
+    # A struct of both is one key that is never null, so rows joined on it lie together for the last step too.
+    keys = chosen.select(F.struct("_k.doc_id", "_k.text_hash").alias("_key")).distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
-                       F.col(id_col).cast("long").alias("_id"), F.xxhash64(text).alias("_hash"))
-    return rows.join(keys, F.col("_id").eqNullSafe(F.col("_kept_id")) & F.col("_hash").eqNullSafe(F.col("_kept_hash")),
-                     "left_semi").select("_row.*")
+                       F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("_key"))
+    return rows.join(keys, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
