@@ -317,13 +317,15 @@ def concert_listing_upsert(spark: SparkSession, tables: str, order_seed: int = 7
 
 def _merge_by_month(spark: SparkSession, rows: DataFrame, month_col: str, keys: list[str], order,
                     name: str, order_seed: int) -> DataFrame:
-    months = [r[0] for r in rows.select(month_col).distinct().collect()]
-    random.Random(order_seed).shuffle(months)
     root = scratch_path(spark, name)
-    current = None
+    # The months are cleaned and stored once; each merge then reads its own.
+    rows.write.partitionBy(month_col).parquet(f"{root}/months")
+    months = sinks.partition_values(spark, f"{root}/months", month_col)
+    random.Random(order_seed).shuffle(months)
+    stored = spark.read.schema(rows.schema).parquet(f"{root}/months").select(rows.columns)
     for m in months:
-        current = keyed.merge_latest(spark, root, rows.where(F.col(month_col) == m), keys, order)
-    return current if current is not None else rows.limit(0)
+        keyed.merge(stored.where(F.col(month_col) == m), root, name, keys, keyed.latest(order))
+    return keyed.read(spark, root, name, rows.schema)
 
 
 # ------------------------------------------------------------------ popularity index

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.session import scratch_path
-from marquee.sources.keyed import filesystem
+from marquee.sources.tables import filesystem
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("dt", "product")) -> None:

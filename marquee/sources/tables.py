@@ -1,4 +1,4 @@
-"""Loading the stored input tables by name from a folder of Parquet files."""
+"""Finding stored files, and loading the input tables by name from a folder of Parquet files."""
 
 from __future__ import annotations
 
@@ -12,6 +12,13 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its object."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def spread_for_parallelism(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task slots.
 

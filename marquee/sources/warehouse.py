@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Collection
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.sources.keyed import filesystem
 from marquee.sources.sinks import partition_values, path_exists
+from marquee.sources.tables import filesystem
 
 # (table, stamp, source) -> the run that holds its rows; None where there are none.
 Entries = dict[tuple[str, str, str], str | None]
@@ -79,10 +80,11 @@ def write_run(rows: DataFrame, root: str, table: str, stamps: list[str], source:
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema: StructType, source: str | None = None,
-               level: str = "dt") -> DataFrame:
-    """The current rows of a table in the given columns; naming only partition columns reads no data."""
+               level: str = "dt", stamps: Collection[str] | None = None) -> DataFrame:
+    """The current rows of a table, or of its given ``stamps`` alone, in the given columns; naming only
+    partition columns reads no data."""
     paths = [f"{root}/{table}/run={run}/source={of}/{level}={stamp}" for (name, stamp, of), run in committed(spark, root).items()
-             if name == table and source in (None, of)]
+             if name == table and source in (None, of) and (stamps is None or stamp in stamps)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*paths).select(schema.fieldNames())

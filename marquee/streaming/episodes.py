@@ -3,80 +3,41 @@
 Episode lines are cleaned row by row as in the batch job. The survivor of each key
 ``(dt, site_name, show_name, host, guest)`` is held in streaming state by the same ``min_by``
 aggregate the batch job uses, so every batch emits the current winner of each key it touched
-whatever the arrival order. No watermark is set: a late line still competes. Winners are upserted
-into a table laid out as ``<root>/dt=<month>/v=<batch>``: a batch rewrites only the months it
-touched, into a folder named after the batch, so a batch replayed after a failure rewrites the same
-folder with the same rows. Readers take the newest finished version of each month.
+whatever the arrival order. No watermark is set: a late line still competes. Winners are merged into
+a bucketed table, of which a batch rewrites only the buckets it touches; a batch replayed after a
+failure merges the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators.dedupe import keep_most_complete
 from marquee.plans import specs
 from marquee.plans import tables as jobs
-from marquee.sources.keyed import filesystem
+from marquee.sources import keyed
 from marquee.streaming.source import run_available
 
 SCORE_COLUMNS = ["comment_counts", "fav_counts", "step_counts"]
+TABLE = "best_episodes"
 
 
-def month_versions(spark: SparkSession, root: str) -> dict[str, list[int]]:
-    """Finished version numbers of each month folder under ``root``."""
-    fs, p = filesystem(spark, root)
-    out: dict[str, list[int]] = {}
-    if not fs.exists(p):
-        return out
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for month in fs.listStatus(p):
-        name = month.getPath().getName()
-        if not (month.isDirectory() and name.startswith("dt=")):
-            continue
-        done = []
-        for v in fs.listStatus(month.getPath()):
-            vn = v.getPath().getName()
-            if v.isDirectory() and vn.startswith("v=") and fs.exists(jpath(v.getPath(), "_SUCCESS")):
-                done.append(int(vn[2:]))
-        out[name[3:]] = sorted(done)
-    return out
+def read_best_episodes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current table."""
+    return keyed.read(spark, root, TABLE, schema)
 
 
-def read_best_episodes(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The current table: the newest finished version of every month."""
-    paths = [f"{root}/dt={m}/v={vs[-1]}" for m, vs in sorted(month_versions(spark, root).items()) if vs]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def upsert_winners(updates: DataFrame, batch_id: int, root: str) -> None:
-    """Merge a batch of new winners into the months they belong to."""
-    spark = updates.sparkSession
-    updates = updates.persist()
-    try:
-        months = sorted(r[0] for r in updates.select("dt").distinct().collect())
-        versions = month_versions(spark, root)
-        for m in months:
-            older = [v for v in versions.get(m, []) if v < batch_id]
-            fresh = updates.where(F.col("dt") == m)
-            rows = fresh
-            if older:
-                current = spark.read.schema(updates.schema).parquet(f"{root}/dt={m}/v={older[-1]}")
-                rows = current.unionByName(fresh)
-            merged = keep_most_complete(rows, jobs.EPISODE_KEYS, SCORE_COLUMNS)
-            merged.write.mode("overwrite").parquet(f"{root}/dt={m}/v={batch_id}")
-    finally:
-        updates.unpersist()
+def most_complete(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return keep_most_complete(rows, keys, SCORE_COLUMNS)
 
 
 def best_episode_query(lines: DataFrame, root: str, checkpoint: str):
     """Start (and run until caught up) the stateful best-episode stream over a line stream."""
     rows = jobs.episodes(lines).drop("line_id")
-    best = keep_most_complete(rows, jobs.EPISODE_KEYS, SCORE_COLUMNS)
+    best = most_complete(rows, jobs.EPISODE_KEYS)
     ordered = best.select(*[c for c, _, _ in specs.EPISODES.columns], "product", "dt")
     writer = ordered.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: upsert_winners(df, bid, root)
+        lambda winners, _: keyed.merge(winners, root, TABLE, jobs.EPISODE_KEYS, most_complete)
     )
     return run_available(writer, checkpoint)

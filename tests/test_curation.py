@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from marquee.operators.resolve import build_alias_index
-from marquee.plans.curation import MIN_SIMILARITY, style_tag_clusters, unmatched_name_suggestions
+from marquee.plans.curation import MIN_SIMILARITY, similar_forms, style_tag_clusters, unmatched_name_suggestions
 
 ALIASES = [(1, "p", "林一,Lin Yi,小林", "solo"), (2, "p", "林一乐队,Band One", None), (3, "p", "Mo Yan,莫言", None),
            (4, "p", "null, ,Kay", None)]
@@ -61,6 +62,16 @@ def test_suggestions_equal_brute_force(spark):
     assert got["lin yi."][0] == "林一" and "zzz" not in got
 
 
+def test_bigram_index_misses_no_similar_pair(spark):
+    draw = random.Random(5)
+    forms = [sorted({"".join(draw.choices("abc", [6, 2, 1], k=draw.randint(1, 9))) for _ in range(120)}) for _ in range(2)]
+    names, aliases = (spark.createDataFrame([(f,) for f in side], "form string") for side in forms)
+    for least in (0.3, 0.5, 0.8, 1.0):
+        got = {(r.form, r.a_form): r.similarity for r in similar_forms(names, aliases, least).collect()}
+        pairs = {(a, b): 2.0 * len(_grams(a) & _grams(b)) / (len(_grams(a)) + len(_grams(b))) for a in forms[0] for b in forms[1]}
+        assert got == {pair: value for pair, value in pairs.items() if value >= least}
+
+
 def test_style_clusters_by_dominant_tag(spark):
     rows = [("A", "流行,摇滚", 1), ("A", "流行", 1), ("A", "Rock / 摇滚", 1), ("B", "民谣", 1), ("B", "民谣、流行", 1),
             ("C", "摇滚,流行", 1), ("C", "流行,摇滚", 1), ("D", None, 1), ("E", "流行", 0)]
