@@ -11,7 +11,10 @@ task. Bands only gather families: every member of a band's bucket is tied to one
 their signatures lie far apart, and tied nodes form a family. Inside a family all full sets are
 compared, since a link may join two members that are both unlike the anchor. This is done in blocks
 of bounded size, by one matrix product per pair of blocks, and a block reports one tie per node
-instead of its pairs. So no link is lost, and neither copies nor near copies are expanded into pairs.
+instead of its pairs. So no link inside a family is lost, and neither copies nor near copies are expanded
+into pairs. Two linked documents miss each other only if no chain of ties joins them: when they agree in
+no band, or when each bucket they share has an anchor unlike both. The second grows likelier where very
+many documents overlap a little, as those drawn from one pool of passages do.
 
 Defined cases: null and empty texts have an empty set and stay alone; fewer words than a shingle
 count as one shingle; documents whose id is null take part, and a component is named by its smallest
