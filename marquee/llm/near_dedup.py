@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import shingle_sets
@@ -39,6 +39,8 @@ PLACES = 1 << 20
 BANDS, ROWS = 32, 6
 SIGNATURE_BITS = 128
 BLOCK_SHINGLES, BLOCK_NODES = 1 << 19, 1024
+#: Bits that mark the texts of families, and how many of them lie in one row: 16 MB at any input size.
+_MARKS, _MARKS_A_ROW = 1 << 27, 1 << 15
 _STRETCH = 4096
 _CELLS = 1 << 22
 _ranks: list[np.ndarray] = []
@@ -170,6 +172,24 @@ def _links(table: pa.Table, width: int, threshold: int) -> pa.Table:
     return pa.table({"src": pa.array([a for a, _ in ties], pa.binary()), "dst": pa.array([b for _, b in ties], pa.binary())})
 
 
+def possible_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``_hash`` has the mark of some member's ``text_hash``: all members and few others.
+
+    The marks are a broadcast table of fixed size. So texts outside the families are left out before the
+    join that moves texts, and where very many members fill the marks, that join still picks the right ones.
+    """
+    def place(hashed: str) -> tuple[Column, Column]:
+        mark = F.pmod(F.col(hashed), F.lit(_MARKS))
+        return F.floor(mark / _MARKS_A_ROW).alias("_part"), mark % _MARKS_A_ROW
+
+    part, bit = place("text_hash")
+    marks = members.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    part, bit = place("_hash")
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("_part", part).join(F.broadcast(marks), "_part").where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def family_links(nodes: DataFrame, labels: DataFrame, docs: DataFrame, id_col: str, text: str, width: int,
                  threshold: int) -> DataFrame:
     """Ties ``src, dst`` that join exactly the nodes linked inside their families.
@@ -178,10 +198,11 @@ def family_links(nodes: DataFrame, labels: DataFrame, docs: DataFrame, id_col: s
     """
     sizes = labels.join(nodes.select("key", "n"), "key").groupBy("family").agg(
         F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_NODES)).alias("blocks"))
-    placed = nodes.join(labels, "key").join(sizes, "family").select(
-        "node", "family", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "first.doc_id", "first.text_hash")
+    placed = stored(nodes.join(labels, "key").join(sizes, "family").select(
+        "node", "family", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "first.doc_id", "first.text_hash"),
+        "placed")
     source = docs.select(F.col(id_col).cast("long").alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("text"))
-    texts = placed.join(source, F.col("text_hash").eqNullSafe(F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    texts = placed.join(possible_members(source, placed), F.col("text_hash").eqNullSafe(F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     other = texts.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = other.select("family", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
                          "node", "text")
