@@ -547,7 +547,7 @@ def streaming_song_ingest(spark: SparkSession, tables: str, restarts: int = 1) -
     root = scratch_path(spark, "stream_songs")
     aliases = artist_alias(spark, tables)
     for _ in range(1 + restarts):
-        lines = crawl_stream(spark, _crawl_files(tables), 1).where(F.col("folder") == "gequ")
+        lines = crawl_stream(spark, _crawl_files(tables)).where(F.col("folder") == "gequ")
         song_ingest_queries(lines, aliases, f"{root}/songs", f"{root}/quarantine", f"{root}/checkpoints")
     return sinks.read_partitioned(spark, f"{root}/songs").select(
         "line_id", "site_name", "artist_name", "play_counts", "isdisplay", "product", "dt"

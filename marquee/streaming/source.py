@@ -21,12 +21,17 @@ CRAWL_SCHEMA = StructType([
 ])
 
 
+#: Bytes of stored files that one batch takes, so that its work far outweighs its fixed costs.
+BATCH_BYTES = 4 << 30
+
+
 def crawl_stream(spark: SparkSession, files: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the crawl line files matched by ``files`` (a folder or a glob)."""
+    """Stream the crawl line files matched by ``files`` (a folder or a glob), in batches of up to
+    ``BATCH_BYTES`` or, if given, of ``max_files_per_batch`` files."""
     reader = spark.readStream.schema(CRAWL_SCHEMA)
     if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(files)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(files)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(files)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
