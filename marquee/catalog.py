@@ -534,7 +534,7 @@ def streaming_crawl_intake(spark: SparkSession, tables: str, restarts: int = 1)
 
     root = scratch_path(spark, "stream_intake")
     for _ in range(1 + restarts):
-        intake_queries(crawl_stream(spark, _crawl_files(tables), 1), f"{root}/intake", f"{root}/quarantine",
+        intake_queries(crawl_stream(spark, _crawl_files(tables)), f"{root}/intake", f"{root}/quarantine",
                        f"{root}/checkpoints")
     return sinks.read_partitioned(spark, f"{root}/intake").select(*INTAKE_COLUMNS)
 
