@@ -561,7 +561,7 @@ def streaming_best_episodes(spark: SparkSession, tables: str, restarts: int = 1)
 
     root = scratch_path(spark, "stream_episodes")
     for _ in range(1 + restarts):
-        lines = crawl_stream(spark, _crawl_files(tables), 1).where(F.col("folder") == "media_sp")
+        lines = crawl_stream(spark, _crawl_files(tables)).where(F.col("folder") == "media_sp")
         best_episode_query(lines, f"{root}/table", f"{root}/checkpoint")
     schema = jobs.best_episodes(crawl(spark, tables).limit(0)).schema
     return read_best_episodes(spark, f"{root}/table", schema).select(

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 
+from marquee import catalog
 from marquee.operators.resolve import build_alias_index
 from marquee.plans import tables as jobs
 from marquee.plans.audits import crawl_intake
@@ -12,7 +16,7 @@ from marquee.sources.sinks import read_partitioned
 from marquee.streaming.episodes import best_episode_query, read_best_episodes
 from marquee.streaming.intake import INTAKE_COLUMNS, intake_queries
 from marquee.streaming.songs import song_ingest_queries
-from marquee.streaming.source import CRAWL_SCHEMA, crawl_stream
+from marquee.streaming.source import CRAWL_SCHEMA, crawl_stream, run_available
 
 # Made-up crawl lines: songs, episodes with tied and repeated keys, and broken lines.
 SONG_LINES = [
@@ -97,3 +101,21 @@ def test_best_episode_stream_any_arrival_order(spark):
     letv = got.where(F.col("site_name") == "letv_sp").collect()
     # Scores 7, 9 and 8 + 1 = 9: the tie goes to the row smaller on the other columns (8 comments).
     assert len(letv) == 1 and (letv[0].comment_counts, letv[0].fav_counts) == (8, 1)
+
+
+def test_backlog_of_small_files_takes_one_batch(spark):
+    root = scratch_path(spark, "st-backlog")
+    lines = [("media_sp", "20170201", t) for t in EPISODE_LINES] + [("gequ", "20170301", t) for t in SONG_LINES]
+    _land(spark, f"{root}/in", [lines])
+    _all_lines(spark, f"{root}/in").repartition(6).write.parquet(f"{root}/crawl_lines.parquet")
+    aliases = "id bigint, platform string, artistname string, remark string"
+    spark.createDataFrame([(1, "p", "林一,Lin", "solo")], aliases).write.parquet(f"{root}/artist_alias.parquet")
+    batches = []
+    run = lambda writer, checkpoint: batches.append(run_available(writer, checkpoint).lastProgress["batchId"])
+    with ExitStack() as stack:
+        for module in ("episodes", "intake", "songs"):
+            stack.enter_context(patch(f"marquee.streaming.{module}.run_available", run))
+        assert catalog.streaming_best_episodes(spark, root, restarts=0).count() == 3
+        assert catalog.streaming_crawl_intake(spark, root, restarts=0).count() == len(lines)
+        assert catalog.streaming_song_ingest(spark, root, restarts=0).count() == 3
+    assert batches == [0] * 5
