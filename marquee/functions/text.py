@@ -48,7 +48,7 @@ def let(value: Column, body) -> Column:
 
 def java_trim(c: Column) -> Column:
     """Trim every character up to U+0020 at both ends, as Java's ``String.trim`` does."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(c, F.lit("".join(map(chr, range(33)))))
 
 
 def empty_to_null(c: Column) -> Column:

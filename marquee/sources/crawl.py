@@ -29,9 +29,11 @@ def parsed_document(line: Column) -> Column:
     return F.when(framed, let(listed, lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant"))))
 
 
-def field_text(doc: Column, key: str) -> Column:
-    """A key's value as text: arrays and objects as compact JSON, strings bare, null as null."""
-    return F.try_variant_get(doc, f"$.{key}", "string")
+def key_texts(doc: Column, keys: list[str]) -> Column:
+    """The keys' values as texts in one struct: arrays and objects as compact JSON, strings bare, null as null.
+
+    They leave the object in one pass over its entries, however many keys are asked for."""
+    return F.try_variant_get(doc, "$", "struct<" + ", ".join(f"`{k}` string" for k in keys) + ">")
 
 
 def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False,
@@ -44,17 +46,19 @@ def parse_crawl(lines: DataFrame, keys: Iterable[str], keep_line: bool = False,
     """
     # Spark takes objects with repeated keys for broken ones unless the session says otherwise.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    keys = list(dict.fromkeys(keys))
+    keys = list(dict.fromkeys(["site_name", *keys]))
     meta = [c for c in META if c in lines.columns]
     doc = lines.select(*meta, "line", parsed_document(F.col("line")).alias("_doc"))
-    site_raw = missing(field_text(F.col("_doc"), "site_name"))
+    doc = doc.select(*meta, "line", key_texts(F.col("_doc"), keys).alias("_texts"), *(["_doc"] if keep_document else []))
+    text = {k: missing(F.col("_texts")[k]) for k in keys}
+    site_raw = text.pop("site_name")
     site = scrub_text(site_raw)
     status = (
-        F.when(F.col("_doc").isNull(), F.lit(BAD_JSON))
+        F.when(F.col("_texts").isNull(), F.lit(BAD_JSON))
         .when(site.isNull(), F.lit(NO_SITE))
         .otherwise(F.lit(OK))
     )
-    fields = [missing(field_text(F.col("_doc"), k)).alias(k) for k in keys if k != "site_name"]
+    fields = [value.alias(k) for k, value in text.items()]
     if keep_document:
         fields.append(F.col("_doc").alias("document"))
     # The parsed values leave through a one-row generator. Filters on them (status, site, any key)

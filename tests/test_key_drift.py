@@ -45,3 +45,12 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     line = '{"site_name":"a","n":["1"],"site_name":"b","n":{"x":1,"x":2}}'
     row = parse_crawl(spark.createDataFrame([(line,)], "line string"), ["n"]).first()
     assert (row.status, row.site, row.n) == ("ok", "b", '{"x":2}')
+
+
+def test_more_keys_do_not_read_an_object_more_often(spark):
+    lines = spark.createDataFrame([(1, '{"site_name":["s"],"k1":[1,"a"],"k2":null,"k3":[""],"k4":"x","k4":"y"}')], "line_id long, line string")
+    parsed = {n: parse_crawl(lines, [f"k{i}" for i in range(n)]) for n in (1, 60)}
+    reads = {n: df._jdf.queryExecution().optimizedPlan().toJSON().count(".VariantGet") for n, df in parsed.items()}
+    assert reads[1] == reads[60] > 0
+    row = parsed[60].first()
+    assert (row.status, row.site, row.k1, row.k2, row.k3, row.k4, row.k5) == ("ok", "s", '[1,"a"]', None, None, "y", None)
