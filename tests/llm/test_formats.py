@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.chat import format_conversations, loss_text
 from marquee.llm.neighbours import nearest_neighbours
-from marquee.llm.pieces import encode_documents
+from marquee.llm.pieces import PieceModel, encode_documents
 
 
 def test_conversations_read_back_exactly(spark):
@@ -58,3 +58,19 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
         found += len({r.vec_id for r in mine} & set(order))
     assert found >= 0.95 * 75 * 20
     assert {r.query_id for r in out} == set(range(0, 1500, 20))
+
+
+def test_new_words_are_encoded_in_bounded_numbers(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library, sizes = PieceModel(path), sentencepiece.SentencePieceProcessor(model_file=path), []
+    whole = model.encode_chunks
+    monkeypatch.setattr("marquee.llm.pieces._CHUNKS", 70)
+    monkeypatch.setattr("marquee.llm.pieces._REMEMBERED", 100)
+    monkeypatch.setattr(model, "encode_chunks", lambda chunks: sizes.append(len(chunks)) or whole(chunks))
+    texts = [" ".join(f"word{i * j}" for i in range(60)) for j in range(1, 8)]
+    for part in (texts, texts[:3], texts[2:]):
+        ids, decoded = model.encode(part)
+        assert decoded == part
+        assert [i.tolist() for i in ids] == [library.encode(text) for text in part]
+    assert max(sizes) <= 70
+    assert len(model.known) <= 100 + len({w for t in texts for w in t.split()})
