@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import sentencepiece
@@ -74,3 +75,15 @@ def test_new_words_are_encoded_in_bounded_numbers(monkeypatch):
         assert [i.tolist() for i in ids] == [library.encode(text) for text in part]
     assert max(sizes) <= 70
     assert len(model.known) <= 100 + len({w for t in texts for w in t.split()})
+
+
+def test_many_new_words_are_encoded_in_little_memory():
+    model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("aeioubdklmnrst", k=9)) for _ in range(50_000))
+    tracemalloc.start()
+    try:
+        assert model.encode([text])[1] == [text]
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
