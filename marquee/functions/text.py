@@ -60,10 +60,19 @@ def missing(raw: Column) -> Column:
     return F.nullif(raw, F.lit(BLANK_ARRAY))
 
 
+def _scrub(raw: Column, drop: str, backslash: str) -> Column:
+    """All deletions in order, then the trim.
+
+    Only slashes and backslashes make the order matter. A text without any, as most are, loses its
+    single characters in one pass."""
+    plain = F.regexp_replace(raw, '["\\[\\]\n\r' + drop + "]+", "")
+    return java_trim(F.when(raw.rlike(r"[/\\]"), let(raw, lambda c: _tail(_head(c), drop, backslash))).otherwise(plain))
+
+
 def scrub_text(raw: Column, keep_empty: bool = False) -> Column:
     """Rule ``t``: delete quotes, brackets, breaks, escapes, ``//``, `` / ``, spaces, tabs,
     no-break spaces and backslashes, then trim. ``["a b","c"]`` -> ``ab,c``."""
-    out = java_trim(_tail(_head(raw), " \t" + NBSP, ""))
+    out = _scrub(raw, " \t" + NBSP, "")
     return out if keep_empty else empty_to_null(out)
 
 
@@ -74,13 +83,13 @@ def scrub_name(raw: Column, style: str = "n", keep_empty: bool = False) -> Colum
     spaces, raw or escaped.
     """
     backslash = "," if style == "n" else " "
-    out = java_trim(_tail(_head(raw), "\t" + NBSP, backslash))
+    out = _scrub(raw, "\t" + NBSP, backslash)
     return out if keep_empty else empty_to_null(out)
 
 
 def scrub_count_text(raw: Column) -> Column:
     """The scrub applied before a count is parsed: rule ``t`` plus both kinds of comma."""
-    return java_trim(_tail(_head(raw), " \t,，" + NBSP, ""))
+    return _scrub(raw, " \t,，" + NBSP, "")
 
 
 def drop_chars(c: Column, chars: str) -> Column:

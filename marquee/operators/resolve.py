@@ -94,19 +94,20 @@ def contained_alias_winners(tags: DataFrame, index: DataFrame, col: str = "tags"
 
 
 def attribute_by_tags(df: DataFrame, index: DataFrame, tags: Column, by_tags: Column,
-                      col: str = "artist_name") -> DataFrame:
+                      col: str = "artist_name", spread_by: list[str] | None = None) -> DataFrame:
     """Resolve artists; rows where ``by_tags`` holds are attributed by the aliases in ``tags``.
 
     Such a row takes the canonical name of the longest alias its lower-cased tags contain (or keeps
     its name when none is contained or the tags are null) and gets flag and note from an exact
     lookup of that name, with no further rename. Other rows resolve as in ``resolve_artists``.
-    One row out per row in.
+    One row out per row in. ``spread_by`` names columns that tell rows apart, by default all of them;
+    rows without tags are spread over the tasks by these.
     """
     tagged = df.withColumns({"_tags": F.when(by_tags, F.lower(tags)), "_by_tags": by_tags})
     winners = contained_alias_winners(tagged, index, "_tags")
     # Rows without tags to look up get a key of their own that no tag string equals: a null key would
     # send all of them to one partition.
-    spread = F.coalesce("_tags", F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+    spread = F.coalesce("_tags", F.concat(F.lit("\0"), F.xxhash64(*(spread_by or df.columns)).cast("string")))
     out = tagged.withColumn("_tags", spread).join(winners, "_tags", "left")
     name = F.coalesce(F.col("tag_artist"), F.col(col))
     idx = index.select(

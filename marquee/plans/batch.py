@@ -21,7 +21,7 @@ from marquee.plans import specs
 from marquee.plans import tables as jobs
 from marquee.session import scratch_path
 from marquee.sources import warehouse
-from marquee.sources.crawl import BAD_JSON, parse_crawl
+from marquee.sources.crawl import BAD_JSON, key_columns, parse_texts
 
 # The monthly tables and the crawl folder each is made from.
 FOLDERS = {
@@ -44,13 +44,13 @@ def keys_of(folders: list[str]) -> list[str]:
     return list(dict.fromkeys(k for k in keys if k != "site_name"))
 
 
-def shared_parse(crawl: DataFrame, folders: list[str], path: str) -> DataFrame:
+def shared_parse(crawl: DataFrame, folders: list[str], path: str, by: tuple[str, ...] = ("folder",)) -> DataFrame:
     """Parse every line once and store it by folder, so each job reads its own part; the raw text is
-    kept only for bad lines."""
-    parsed = parse_crawl(crawl, keys_of(folders), keep_line=True)
+    kept only for bad lines. With ``dt`` in ``by``, months can be read one by one too."""
+    parsed = parse_texts(crawl, keys_of(folders), keep_line=True)
     parsed = parsed.withColumn("line", F.when(F.col("status") == BAD_JSON, F.col("line")))
-    parsed.write.partitionBy("folder").parquet(path)
-    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+    parsed.write.partitionBy(*by).parquet(path)
+    return key_columns(parsed.sparkSession.read.schema(parsed.schema).parquet(path))
 
 
 def months_of(crawl: DataFrame) -> list[str]:
@@ -58,11 +58,12 @@ def months_of(crawl: DataFrame) -> list[str]:
 
 
 def table_rows(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFrame, names: list[str],
-               run_dates: dict[str, str] | None = None) -> dict[str, DataFrame]:
+               run_dates: dict[str, str] | None = None, by: tuple[str, ...] = ("folder",)) -> dict[str, DataFrame]:
     """The rows of the named monthly tables from one parse of the crawl, and its bad lines as
-    ``quarantine``. ``run_dates`` (``yyyy-MM-dd``) stamp episode tables with the day before."""
+    ``quarantine``. ``run_dates`` (``yyyy-MM-dd``) stamp episode tables with the day before. ``by`` are
+    the columns that the parsed lines are stored by."""
     folders, dates = sorted({FOLDERS[name] for name in names}), run_dates or {}
-    parsed = shared_parse(crawl.where(F.col("folder").isin(folders)), folders, scratch_path(crawl.sparkSession, "parsed"))
+    parsed = shared_parse(crawl.where(F.col("folder").isin(folders)), folders, scratch_path(crawl.sparkSession, "parsed"), by)
     rows = parsed.drop("line")
     # The alias indexes are small dimensions; each is built once for the run and shared by every
     # job that resolves names.

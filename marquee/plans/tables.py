@@ -113,7 +113,7 @@ def music_videos(crawl: DataFrame, aliases: DataFrame, keep_input: bool = False)
     """
     rows = conformed(crawl, specs.MUSIC_VIDEOS).withColumn("input_artist_name", F.col("artist_name"))
     by_tags = F.col("product").isin(TAG_PRODUCTS)
-    out = attribute_by_tags(rows, alias_index(aliases), F.col("style_classify"), by_tags)
+    out = attribute_by_tags(rows, alias_index(aliases), F.col("style_classify"), by_tags, spread_by=["line_id"])
     return _order(out, specs.MUSIC_VIDEOS, resolved=True, extra=("input_artist_name",) if keep_input else ())
 
 
@@ -156,7 +156,8 @@ def best_episodes_of(episode_rows: DataFrame) -> DataFrame:
     """Reduce episode rows to the highest-scoring one per key (score: comments + favourites +
     down-votes, null as 0); ties go to the smallest row on the other columns."""
     rows = episode_rows.drop("line_id")
-    best = keep_most_complete(rows, EPISODE_KEYS, ["comment_counts", "fav_counts", "step_counts"])
+    # The site name settles the product. As a key it spares readers of keys alone the choice of a row.
+    best = keep_most_complete(rows, [*EPISODE_KEYS, "product"], ["comment_counts", "fav_counts", "step_counts"])
     return _order(best, specs.EPISODES, with_line=False)
 
 

@@ -38,3 +38,10 @@ def test_count_scrub_drops_both_commas(spark):
 
 def test_java_trim_strips_control_characters(spark):
     assert column_values(spark, java_trim, ["\t a \r\n", "\x01b\x02", "  "]) == ["a", "b", ""]
+
+
+def test_texts_without_slashes_are_scrubbed_as_others(spark):
+    # A slash pair at the end leads through all deletions and leaves nothing behind itself.
+    texts = ['["a b",\t"c d"]', "  x ，y,\n z ", "[[]]", "", " \x01 ", "é 日本 \U0001F600"]
+    for rule in (scrub_text, scrub_name, scrub_count_text):
+        assert column_values(spark, rule, texts) == column_values(spark, rule, [f"{t}//" for t in texts])
