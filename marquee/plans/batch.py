@@ -156,7 +156,7 @@ def load_months(crawl: DataFrame, aliases: DataFrame, forum_aliases: DataFrame,
     are loaded with the month that they are stamped with; those of earlier loads stay. ``run_date`` stamps
     the episodes with the day before it and is by default each month's first day.
     """
-    rows = table_rows(crawl.where(F.col("dt").isin(months)), aliases, forum_aliases, MONTHLY_JOBS)
+    rows = table_rows(crawl.where(F.col("dt").isin(months)), aliases, forum_aliases, MONTHLY_JOBS, by=("folder", "dt"))
     schemas = {name: rows[name].schema for name in MONTHLY_JOBS}
     for month in months:
         stamp = day_before(run_date or f"{month[:4]}-{month[4:6]}-{month[6:]}")
